@@ -138,3 +138,9 @@ def ratio_half_up(num: str, den: str, scale: int, factor: int = 1) -> Column:
         f"CASE WHEN `{den}` > 0 THEN "
         f"CAST(({n} * {2 * factor * unit} + {d}) div ({d} * 2) AS DECIMAL(38,0)) / {unit} END"
     )
+
+
+def epoch_seconds(ts: str | Column = "transaction_date") -> Column:
+    """Whole seconds of a wall-clock timestamp since 1970-01-01 00:00:00, zone-free."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_diff("SECOND", epoch, col_(ts))
