@@ -47,7 +47,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return (1, "nan")
-        return (1, f"{v:.9g}")
+        return (1, f"{v:.7g}")
     if isinstance(v, Decimal):
         return (1, format(v.normalize(), "f") if v == v.to_integral() else format(v.normalize(), "f"))
     if isinstance(v, (int,)) and not isinstance(v, bool):
