@@ -1,0 +1,23 @@
+"""Join helpers that broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is shipped to every executor.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_reduced(big: DataFrame, small: DataFrame, on, how: str = "inner",
+                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Join a large table to a reduced one (distinct keys, per-file headers).
+
+    The reduced side is counted first (one job over an already small
+    result); under ``max_rows`` it is broadcast, so the large side is never
+    shuffled and a hot key cannot pile up in one task. Above it the join is
+    a shuffle join, which adaptive execution splits where a key is skewed.
+    """
+    if small.count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
