@@ -199,3 +199,18 @@ def rank_desc(df: DataFrame, key: str, value: str, out: str,
     return (tagged.join(F.broadcast(above), [key, PART], "left")
             .withColumn(out, (F.rank().over(w) + F.coalesce(F.col("_above"), F.lit(0))).cast("int"))
             .drop(PART, "_above"))
+
+
+def row_numbers(split: Split, order: list[str], out: str) -> DataFrame:
+    """Position 1..n of each row within its key in ``order`` (NULLs first);
+    ``order[0]`` must be the split timestamp. Each slice adds the row count
+    of the slices before it."""
+    key = split.key
+    carried = (_heavy_rows(split).groupBy(key, PART).agg(F.count(F.lit(1)).alias("_cnt"))
+               .withColumn("_before", F.sum("_cnt").over(
+                   Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
+               .select(key, PART, "_before"))
+    w = Window.partitionBy(key, PART).orderBy(*order)
+    return (split.rows.join(F.broadcast(carried), [key, PART], "left")
+            .withColumn(out, (F.row_number().over(w) + F.coalesce(F.col("_before"), F.lit(0))).cast("long"))
+            .drop("_before"))

@@ -1,0 +1,36 @@
+"""Writing tables in the CSV interchange format.
+
+Headed files, comma-separated, CRLF line ends, NULL as an empty field,
+money with exactly two decimals, timestamps ``yyyy-MM-dd HH:mm:ss``, and a
+string holding a comma, double quote, CR or LF quoted with its quotes
+doubled. Leading and trailing spaces are kept, so values read back as they
+were written.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+CSV_WRITE_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\r\n",
+    "nullValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "dateFormat": "yyyy-MM-dd",
+}
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as headed CSV files (one header per file) under ``path``."""
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of written CSV files, without their CRLF ends."""
+    return spark.read.option("lineSep", "\r\n").text(path).withColumnRenamed("value", "line")
