@@ -70,14 +70,15 @@ def slice_of(sec: Column) -> Column:
 
 def split_by_time(df: DataFrame, key: str, ts: str = "transaction_date",
                   split_rows: int = DEFAULT_SPLIT_ROWS, max_parts: int = DEFAULT_MAX_PARTS,
-                  min_width: int = 1, keep_slicing: bool = False) -> Split:
+                  min_width: int = 1, keep_slicing: bool = False, numeric: bool = False) -> Split:
     """Tag rows with ``_part``: 0 for ordinary keys, the time slice for heavy
     ones (-1 for a heavy key's rows without a timestamp, which sort first).
 
     NULL keys are one group. With ``keep_slicing`` the slicing columns
-    (_parts, _lo, _span; NULL for ordinary keys) stay on the rows.
+    (_parts, _lo, _span; NULL for ordinary keys) stay on the rows. With
+    ``numeric`` the ``ts`` column is an integral position used as it is.
     """
-    with_sec = df.withColumn(SEC, epoch_seconds(ts))
+    with_sec = df.withColumn(SEC, F.col(ts).cast("long") if numeric else epoch_seconds(ts))
     heavy = _heavy_keys(with_sec, key, split_rows, max_parts, min_width)
     tagged = (with_sec.join(F.broadcast(heavy), with_sec[key].eqNullSafe(heavy["_hkey"]), "left")
               .withColumn(PART, F.when(F.col("_parts").isNull(), F.lit(0).cast("long"))
