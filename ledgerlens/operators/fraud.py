@@ -125,12 +125,16 @@ l AS (
            AND date_diff('second', prev, transaction_date) // 60 <= 15 THEN 'Rapid-fire burst'
     END AS fraud_flag
   FROM g JOIN s ON g.account_id = s.account_id)
-SELECT transaction_id, account_id, transaction_date, amount, transaction_type, fraud_flag
+"""
+
+_FLAG_SELECT = """SELECT transaction_id, account_id, transaction_date, amount, transaction_type, fraud_flag
 FROM l WHERE fraud_flag IS NOT NULL
 """
 
-FRAUD_FLAGS_SQL = _FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd")
-FRAUD_FLAGS_DEBITS_ONLY_SQL = _FLAGS_SQL.format(outlier="amount < 0 AND abs(amount - mu) > 3 * sd")
+FRAUD_FLAGS_SQL = _FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd") + _FLAG_SELECT
+FRAUD_FLAGS_DEBITS_ONLY_SQL = _FLAGS_SQL.format(outlier="amount < 0 AND abs(amount - mu) > 3 * sd") + _FLAG_SELECT
+LATEST_FRAUD_FLAGS_SQL = (_FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd") + _FLAG_SELECT
+                          + "ORDER BY transaction_date DESC NULLS LAST, transaction_id, loaded_at\nLIMIT 100\n")
 
 
 def latest_fraud_flags(txns: DataFrame, n: int = 100, **kw) -> DataFrame:

@@ -111,3 +111,12 @@ def test_account_without_debits_is_not_a_candidate(spark):
     df = _tx(spark, rows)
     assert FR.odd_hour_purchases(df).count() == 1
     assert FR.fraud_flags(df).count() == 0
+
+
+def test_latest_fraud_flags_matches_sql(spark, sf001):
+    got = [tuple(r) for r in FR.latest_fraud_flags_job(spark, sf001).collect()]
+    from tests.conftest import duck
+    _, expected = duck(sf001, FR.LATEST_FRAUD_FLAGS_SQL)
+    assert len(got) == 100
+    from tests.conftest import rows_of
+    assert [rows_of([g]) for g in got] == [rows_of([e]) for e in expected]
