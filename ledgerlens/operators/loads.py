@@ -48,7 +48,7 @@ def csv_rejects_job(spark: SparkSession, base: str) -> DataFrame:
 
 def export_txns_csv(spark: SparkSession, txns: DataFrame, path: str) -> DataFrame:
     """Write the feed (without loaded_at) as headed CSV and return its lines."""
-    from ledgerlens.sources.csv_export import read_lines, write_csv
+    from ledgerlens.sources.csv_files import read_lines, write_csv
     write_csv(txns.drop("loaded_at"), path)
     return read_lines(spark, path)
 

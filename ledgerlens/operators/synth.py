@@ -289,7 +289,7 @@ def generate_bank_dataset(spark: SparkSession, out: str, n_customers: int, n_tra
     row count of every written table."""
     from functools import reduce
 
-    from ledgerlens.sources.csv_export import write_csv
+    from ledgerlens.sources.csv_files import write_csv
 
     customers = generate_customers(spark, n_customers, seed)
     accounts = generate_accounts(customers, seed)

@@ -102,3 +102,24 @@ class BankTables:
 
 def bank_tables(spark: SparkSession, base: str) -> BankTables:
     return BankTables(spark, base)
+
+
+# Value of a column a row omits (columns not listed default to NULL).
+DEFAULTS = {"loans": {"status": "current"}}
+
+
+def apply_defaults(df: DataFrame, table: str) -> DataFrame:
+    """Add the table's columns that ``df`` omits, with their defaults
+    (a loan's status is current; any other column is NULL), in schema order.
+    Columns ``df`` does have keep their values, NULLs included."""
+    from pyspark.sql import functions as F
+
+    schema = SCHEMAS[table]
+    defaults = DEFAULTS.get(table, {})
+    cols = []
+    for f in schema.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
