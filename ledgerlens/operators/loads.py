@@ -7,18 +7,34 @@ quarantine, and returns the accepted rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.plans.store import write_table
+from ledgerlens.session import job_dir
 from ledgerlens.sources import csv_drops as C
 from ledgerlens.sources.tables import read_table
 
 
 def load_csv(spark: SparkSession, csv_drops: DataFrame, kind: str) -> DataFrame:
-    """Parse one kind of drop file; write typed rows and quarantine its rejects."""
-    parsed = C.parse_layout(csv_drops, C.LAYOUTS[kind])
-    write_table(spark, parsed.where("reason IS NOT NULL").select("file_name", "line_no", "line", "reason"),
-                f"quarantine_{kind}")
-    return write_table(spark, C.load_layout(csv_drops, kind), f"loaded_{kind}")
+    """Parse one kind of drop file once and write it once, split by outcome:
+    ``outcome=accepted`` holds the typed rows, ``outcome=rejected`` is the
+    quarantine of bad lines with their reason. Returns the typed rows."""
+    layout = C.LAYOUTS[kind]
+    parsed = C.parse_layout(csv_drops, layout)
+    if kind == "transactions":
+        parsed = parsed.withColumn("loaded_at", F.col("received_at"))
+    outcome = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
+    path = job_dir(spark, f"load_{kind}")
+    parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
+    typed = ["file_name", "line_no", *layout.names] + (["loaded_at"] if kind == "transactions" else [])
+    written = spark.read.parquet(path)
+    return written.where(F.col("outcome") == "accepted").select(*typed)
+
+
+def quarantine(spark: SparkSession, loaded_path: str) -> DataFrame:
+    """The rejected lines of a load written by ``load_csv``."""
+    return (spark.read.parquet(loaded_path).where(F.col("outcome") == "rejected")
+            .select("file_name", "line_no", "line", "reason"))
 
 
 def csv_rejects(spark: SparkSession, csv_drops: DataFrame) -> DataFrame:
@@ -54,5 +70,4 @@ def export_txns_csv(spark: SparkSession, txns: DataFrame, path: str) -> DataFram
 
 
 def export_txns_csv_job(spark: SparkSession, base: str) -> DataFrame:
-    from ledgerlens.session import job_dir
     return export_txns_csv(spark, read_table(spark, base, "txns"), job_dir(spark, "export_txns_csv"))

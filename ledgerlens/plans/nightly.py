@@ -75,7 +75,7 @@ def nightly_bank_reports(spark: SparkSession, tables: dict[str, DataFrame], csv_
     written = {}
     for name, df in report_set(merged).items():
         path = f"{out}/reports/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("error").parquet(path)
         written[name] = spark.read.parquet(path)
     register_views(merged)
     counts = [df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -13,7 +13,8 @@ from ledgerlens.session import job_dir
 
 
 def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None = None) -> DataFrame:
-    """Write ``df`` as Parquet (to ``path`` or a fresh shared folder) and read it back."""
+    """Write ``df`` as Parquet into a new folder (``path``, or a fresh one in
+    the shared folder) and read it back. An existing folder is an error."""
     target = path or job_dir(spark, name)
-    df.write.mode("overwrite").parquet(target)
+    df.write.mode("error").parquet(target)
     return spark.read.parquet(target)
