@@ -9,10 +9,14 @@ repeats rows, and writes its results to a table as they change:
 * balances and monthly cash flow are streaming aggregations (state kept per
   account or month) whose updated rows go to a change log;
 * the ingest keeps the newest version per transaction_id;
-* rapid-fire alerts, burst clusters and the combined fraud view depend on
-  other rows of the same account, possibly late ones, so each micro-batch
-  appends its rows to a history log and recomputes the accounts it touched
-  with the batch operators (sliced, so a busy account stays parallel).
+* rapid-fire alerts and burst clusters depend on nearby rows of the same
+  account, possibly late ones: each micro-batch appends its rows to a
+  history log and recomputes each touched account only from the earliest
+  time its new rows can affect;
+* the combined fraud view depends on account-wide statistics, so each
+  micro-batch recomputes the accounts it touched over their history. All
+  recomputation uses the batch operators (sliced, so a busy account stays
+  parallel).
 
 After all rows have arrived, each query's table equals its batch query.
 """
@@ -21,7 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import fraud, reports, versions
@@ -130,16 +134,96 @@ def _recompute_stream(spark: SparkSession, source: str, root: str,
     return L.latest_groups(results, touched, "account_id")
 
 
+def _superseded_cut(touched: DataFrame) -> DataFrame:
+    """Per (account, batch): the earliest cut of any later batch of the same
+    account, and whether a later batch recomputed the account from its
+    start (a NULL cut)."""
+    later = (Window.partitionBy("account_id").orderBy("batch_id")
+             .rowsBetween(1, Window.unboundedFollowing))
+    return touched.select(
+        "account_id", "batch_id",
+        F.min("cut").over(later).alias("_next_cut"),
+        F.max(F.col("cut").isNull().cast("int")).over(later).alias("_next_full"))
+
+
+def _current_suffix_results(spark: SparkSession, root: str) -> DataFrame:
+    """Result rows still current: a batch's rows from its cut on, until a
+    later batch recomputed the account from an earlier time."""
+    results = L.read_log(spark, root, "results")
+    nxt = _superseded_cut(L.read_log(spark, root, "touched"))
+    cond = [results["account_id"].eqNullSafe(nxt["account_id"]), results["batch_id"] == nxt["batch_id"]]
+    joined = results.join(nxt, cond, "left").drop(nxt["account_id"]).drop(nxt["batch_id"])
+    keep = (F.coalesce(F.col("_next_full"), F.lit(0)) == 0) & (
+        F.col("_next_cut").isNull() | (F.col("transaction_date") < F.col("_next_cut")))
+    return joined.where(keep).drop("batch_id", "_next_cut", "_next_full")
+
+
+def _debits(df: DataFrame) -> DataFrame:
+    return df.where(F.col("amount") < 0)
+
+
 def stream_rapid_fire_flags(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:
-    """Rapid-fire debit alerts, revised when a late row changes a gap."""
-    return _recompute_stream(spark, source, root,
-                             lambda h: fraud.rapid_fire_debits(h, sort=False), **kw)
+    """Rapid-fire debit alerts, revised when a late row changes a gap.
+
+    A new debit at t changes only its own gap and the gap of the debit after
+    it, so each micro-batch recomputes a touched account from the earliest
+    new debit on (its cut), with the last earlier debit carried in as a
+    sentinel row. A new undated debit sorts first and recomputes the whole
+    account.
+    """
+    def batch(df: DataFrame, batch_id: int) -> None:
+        L.write_batch(df, root, "history", batch_id)
+        new = _debits(df)
+        cuts = (new.groupBy("account_id")
+                .agg(F.when(F.count_if(F.col("transaction_date").isNull()) > 0, F.lit(None))
+                     .otherwise(F.min("transaction_date")).alias("cut")))
+        L.write_batch(cuts, root, "touched", batch_id)
+        history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
+        c = cuts.withColumnRenamed("account_id", "_acc")
+        mine = join_reduced(history, c, history["account_id"].eqNullSafe(c["_acc"]), "inner").drop("_acc")
+        after = F.col("cut").isNull() | (F.col("transaction_date") >= F.col("cut"))
+        context = mine.where(after).drop("cut")
+        sentinels = (mine.where(~after & F.col("transaction_date").isNotNull())
+                     .groupBy("account_id").agg(F.max("transaction_date").alias("transaction_date"))
+                     .select(F.lit(None).cast("long").alias("transaction_id"), "account_id", "transaction_date",
+                             F.lit(-1).cast("decimal(12,2)").alias("amount"),
+                             F.lit(None).cast("timestamp").alias("loaded_at")))
+        rows = context.select(*sentinels.columns).unionByName(sentinels)
+        alerts = fraud.rapid_fire_debits(rows, sort=False).where(F.col("transaction_id").isNotNull())
+        L.write_batch(alerts, root, "results", batch_id)
+
+    _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
+    return _current_suffix_results(spark, root)
 
 
-def stream_burst_clusters(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:
+def stream_burst_clusters(spark: SparkSession, source: str, root: str, span_minutes: int = 15,
+                          **kw) -> DataFrame:
     """Debits in clusters of three or more within 15 minutes, judged on
-    transaction time, so late rows can complete a cluster."""
-    return _recompute_stream(spark, source, root, fraud.burst_clusters, **kw)
+    transaction time, so late rows can complete a cluster.
+
+    A new debit at t can change membership only within one span of t, so a
+    touched account is recomputed from one span before its earliest new
+    debit (the cut), reading one more span of history before that.
+    """
+    span = span_minutes * 60
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        L.write_batch(df, root, "history", batch_id)
+        new = _debits(df).where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+        cuts = new.groupBy("account_id").agg(
+            F.timestamp_add("SECOND", F.lit(-span), F.min("transaction_date")).alias("cut"))
+        L.write_batch(cuts, root, "touched", batch_id)
+        history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
+        mine = join_reduced(history, cuts, "account_id", "inner")
+        context = mine.where(F.col("transaction_date") >= F.timestamp_add("SECOND", F.lit(-span), F.col("cut")))
+        members = (fraud.burst_clusters(context.drop("cut"), minutes=span_minutes)
+                   .join(cuts, "account_id")
+                   .where(F.col("transaction_date") >= F.col("cut"))
+                   .select("transaction_id", "account_id", "transaction_date", "amount"))
+        L.write_batch(members, root, "results", batch_id)
+
+    _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
+    return _current_suffix_results(spark, root)
 
 
 def stream_fraud_flags(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:

@@ -67,3 +67,40 @@ def test_rerun_without_new_files_changes_nothing(spark, feed, tmp_path):
     before = rows_of([tuple(r) for r in result.collect()])
     again = Q.stream_account_balances(spark, str(tmp_path / "src"), str(tmp_path / "state"))
     assert rows_of([tuple(r) for r in again.collect()]) == before
+
+
+def _write_feed_file(spark, folder, name, rows):
+    import datetime as dt
+    from decimal import Decimal
+    loaded = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame(
+        [(i, a, t, Decimal(x), "dining", "purchase", loaded) for i, a, t, x in rows],
+        "transaction_id long, account_id long, transaction_date timestamp_ntz, amount decimal(12,2), "
+        "merchant_category string, transaction_type string, loaded_at timestamp")
+    tmp = folder.parent / f"_{name}"
+    df.coalesce(1).write.parquet(str(tmp))
+    for f in tmp.iterdir():
+        if f.name.endswith(".parquet"):
+            (folder / f"{name}.parquet").write_bytes(f.read_bytes())
+
+
+def test_late_debit_revises_gaps_and_completes_a_burst(spark, tmp_path):
+    import datetime as dt
+    t0 = dt.datetime(2024, 3, 1, 10)
+    src = tmp_path / "src"
+    src.mkdir()
+    # Made-up feed: two debits 20 minutes apart, then a late one between them.
+    _write_feed_file(spark, src, "a", [(1, 7, t0, "-5.00"), (2, 7, t0 + dt.timedelta(minutes=20), "-5.00"),
+                                       (3, 8, t0, "-1.00"), (4, 8, t0 + dt.timedelta(seconds=800), "-1.00")])
+    rapid_root, burst_root = str(tmp_path / "rapid"), str(tmp_path / "burst")
+    first = [(r.transaction_id, r.minutes_since_last)
+             for r in Q.stream_rapid_fire_flags(spark, str(src), rapid_root).collect()]
+    assert first == [(4, 13)]
+    assert Q.stream_burst_clusters(spark, str(src), burst_root).count() == 0
+    _write_feed_file(spark, src, "b", [(5, 7, t0 + dt.timedelta(minutes=10), "-5.00"),
+                                       (6, 8, t0 + dt.timedelta(seconds=400), "-1.00")])
+    rapid = sorted((r.transaction_id, r.minutes_since_last)
+                   for r in Q.stream_rapid_fire_flags(spark, str(src), rapid_root).collect())
+    assert rapid == [(2, 10), (4, 6), (5, 10), (6, 6)]
+    burst = sorted(r.transaction_id for r in Q.stream_burst_clusters(spark, str(src), burst_root).collect())
+    assert burst == [3, 4, 6]
