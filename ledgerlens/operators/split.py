@@ -30,6 +30,7 @@ from ledgerlens.functions.rules import epoch_seconds
 
 PART = "_part"
 SEC = "_sec"
+HEAVY = "_heavy"
 
 # Rows per key above which a key is cut into time slices, and the most
 # slices overall (this bounds every broadcast table below).
@@ -83,7 +84,8 @@ def split_by_time(df: DataFrame, key: str, ts: str = "transaction_date",
     tagged = (with_sec.join(F.broadcast(heavy), with_sec[key].eqNullSafe(heavy["_hkey"]), "left")
               .withColumn(PART, F.when(F.col("_parts").isNull(), F.lit(0).cast("long"))
                           .when(F.col(SEC).isNull(), F.lit(-1).cast("long"))
-                          .otherwise(slice_of(F.col(SEC)))))
+                          .otherwise(slice_of(F.col(SEC))))
+              .withColumn(HEAVY, F.col("_parts").isNotNull()))
     drop = ["_hkey"] if keep_slicing else ["_hkey", "_parts", "_lo", "_span"]
     return Split(tagged.drop(*drop), heavy.withColumnRenamed("_hkey", key), key)
 
@@ -98,20 +100,36 @@ def running_sum(split: Split, value: str, order: str, out: str) -> DataFrame:
     """Sum of ``value`` over the key's rows ordered at or before this row's
     ``order`` value (RANGE frame: equal values share one total). NULL values
     add nothing; a total over only NULLs is NULL.
+
+    Ordinary keys run one window over their rows. Heavy keys are first
+    reduced to one row per instant (key, slice, ``order`` value) by a
+    map-side combined aggregate, so even a single instant holding a huge
+    number of rows (copies, say) becomes one row; the running total is taken
+    over instants and joined back to the rows on their instant, a join that
+    adaptive execution splits when one instant is skewed.
     """
     key = split.key
-    carried = (_heavy_rows(split).groupBy(key, PART).agg(F.sum(value).alias("_slice_sum"))
+    rows = split.rows
+    w = Window.partitionBy(key, PART).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ordinary = rows.where(~F.col(HEAVY)).withColumn(out, F.sum(value).over(w))
+
+    instants = (rows.where(F.col(HEAVY)).groupBy(key, PART, order).agg(F.sum(value).alias("_isum")))
+    carried = (instants.groupBy(key, PART).agg(F.sum("_isum").alias("_slice_sum"))
                .withColumn("_carry", F.sum("_slice_sum").over(
-                   Window.partitionBy(key).orderBy(PART)
-                   .rowsBetween(Window.unboundedPreceding, -1)))
+                   Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
                .select(key, PART, "_carry"))
-    w = (Window.partitionBy(key, PART).orderBy(order)
-         .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    within = F.sum(value).over(w)
-    joined = split.rows.join(F.broadcast(carried), [key, PART], "left")
-    total = (F.when(within.isNull() & F.col("_carry").isNull(), F.lit(None))
-             .otherwise(F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))))
-    return joined.withColumn(out, total).drop("_carry")
+    wi = Window.partitionBy(key, PART).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum("_isum").over(wi)
+    balances = (instants.join(F.broadcast(carried), [key, PART], "left")
+                .withColumn("_bal", F.when(within.isNull() & F.col("_carry").isNull(), F.lit(None))
+                            .otherwise(F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))))
+                .select(F.col(key).alias("_k"), F.col(PART).alias("_p"), F.col(order).alias("_o"), "_bal"))
+    heavy_rows = rows.where(F.col(HEAVY))
+    cond = [heavy_rows[key].eqNullSafe(balances["_k"]), heavy_rows[PART] == balances["_p"],
+            heavy_rows[order].eqNullSafe(balances["_o"])]
+    heavy = (heavy_rows.join(balances, cond, "inner").withColumn(out, F.col("_bal"))
+             .drop("_k", "_p", "_o", "_bal"))
+    return ordinary.unionByName(heavy)
 
 
 def previous_value(split: Split, value: str, order: list[str], out: str) -> DataFrame:
@@ -138,28 +156,44 @@ def members_of_dense_spans(df: DataFrame, key: str, ts: str, min_count: int, spa
     ``min_count`` rows of their key. Rows need a non-NULL key and timestamp.
 
     A span start can be taken at a row; a row at t is a member when some row
-    u in [t - span, t] starts a span with enough rows. Heavy keys are sliced
-    with slices at least two spans wide and every row is also copied into the
-    neighbouring slices it is within one span of, so each slice sees all rows
-    its own members depend on; only a slice's own rows are kept.
+    u in [t - span, t] starts a span with enough rows. Membership depends
+    only on a row's instant, so heavy keys are reduced to one row per
+    instant with its row count (copies collapse map-side), sliced by time
+    with slices at least two spans wide, and every instant is also copied
+    into the neighbouring slices it is within one span of, so each slice
+    sees everything its own instants depend on. Member instants are joined
+    back to their rows. Ordinary keys run the windows on their rows.
     """
     split = split_by_time(df, key, ts, split_rows, max_parts, min_width=2 * span_seconds,
                           keep_slicing=True)
+    rows = split.rows
+    cols = df.columns
+
+    # Ordinary keys: windows over the rows themselves.
+    w = Window.partitionBy(key).orderBy(SEC)
+    plain = rows.where(~F.col(HEAVY))
+    plain = plain.withColumn("_start", (F.count(F.lit(1)).over(w.rangeBetween(0, span_seconds))
+                                        >= min_count).cast("int"))
+    plain = (plain.withColumn("_member", F.max("_start").over(w.rangeBetween(-span_seconds, 0)))
+             .where(F.col("_member") == 1).select(*cols))
+
+    # Heavy keys: instants with counts, sliced with neighbour copies.
+    inst = (rows.where(F.col(HEAVY)).groupBy(key, SEC, "_parts", "_lo", "_span")
+            .agg(F.count(F.lit(1)).alias("_n")))
     sec = F.col(SEC)
-    neighbour_lo = F.greatest(F.lit(0), slice_of(sec - span_seconds))
-    neighbour_hi = F.least(F.col("_parts") - 1, slice_of(sec + span_seconds))
-    copies = (split.rows
-              .withColumn("_home", F.col(PART))
-              .withColumn(PART, F.explode(
-                  F.when(F.col("_parts").isNull(), F.array(F.lit(0).cast("long")))
-                  .otherwise(F.sequence(neighbour_lo, neighbour_hi))))
-              .drop("_parts", "_lo", "_span"))
-    w = Window.partitionBy(key, PART).orderBy(SEC)
-    starts = copies.withColumn("_start", (F.count(F.lit(1)).over(w.rangeBetween(0, span_seconds))
-                                          >= min_count).cast("int"))
-    members = starts.withColumn("_member", F.max("_start").over(w.rangeBetween(-span_seconds, 0)))
-    return (members.where((F.col(PART) == F.col("_home")) & (F.col("_member") == 1))
-            .drop("_home", "_start", "_member", PART, SEC))
+    inst = (inst.withColumn("_home", slice_of(sec))
+            .withColumn(PART, F.explode(F.sequence(F.greatest(F.lit(0).cast("long"), slice_of(sec - span_seconds)),
+                                                   F.least(F.col("_parts") - 1, slice_of(sec + span_seconds))))))
+    wi = Window.partitionBy(key, PART).orderBy(SEC)
+    inst = inst.withColumn("_start", (F.sum("_n").over(wi.rangeBetween(0, span_seconds)) >= min_count)
+                           .cast("int"))
+    inst = inst.withColumn("_member", F.max("_start").over(wi.rangeBetween(-span_seconds, 0)))
+    member_instants = (inst.where((F.col(PART) == F.col("_home")) & (F.col("_member") == 1))
+                       .select(F.col(key).alias("_k"), F.col(SEC).alias("_s")))
+    heavy_rows = rows.where(F.col(HEAVY))
+    cond = [heavy_rows[key] == member_instants["_k"], heavy_rows[SEC] == member_instants["_s"]]
+    heavy = heavy_rows.join(member_instants, cond, "left_semi").select(*cols)
+    return plain.unionByName(heavy)
 
 
 # Quantile points used to cut a heavy group of a ranking into value slices.

@@ -74,7 +74,7 @@ def _dense_numbers(df: DataFrame, position: str, order: list[str], out: str,
     """Number rows 1..n in ``order`` (``order[0]`` integral) without a global window."""
     tagged = df.withColumn("_all", F.lit(0))
     split = S.split_by_time(tagged, "_all", position, split_rows, max_parts, numeric=True)
-    return S.row_numbers(split, order, out).drop("_all", S.PART, S.SEC)
+    return S.row_numbers(split, order, out).drop("_all", S.PART, S.SEC, S.HEAVY)
 
 
 # --------------------------------------------------------------------------- customers
