@@ -1,0 +1,22 @@
+"""Every SQL cross-check again on the small tables with NULLs, repeated rows
+and repeated keys."""
+
+from __future__ import annotations
+
+import pytest
+
+from tests import test_fraud, test_ledger, test_quality, test_reports, test_segments, test_versions
+from tests.conftest import assert_same_rows
+
+CASES = (test_reports.CASES + test_ledger.CASES + test_fraud.CASES + test_segments.CASES
+         + test_quality.CASES + test_versions.CASES)
+
+
+@pytest.fixture(scope="module")
+def odd(data_root):
+    return f"{data_root}/odd"
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_sql_on_odd_tables(spark, odd, job, sql):
+    assert_same_rows(job(spark, odd), odd, sql)
