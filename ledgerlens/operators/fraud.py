@@ -76,25 +76,73 @@ def _flagged(txns: DataFrame, debits_only: bool = False,
     stats = _stats_per_slice(debit_stats(rows), split)
     candidates = split.rows.join(stats, ["account_id", S.PART])
 
-    # Date of the previous debit: the last debit date among earlier rows of
-    # the slice, else the last debit date of the slices before it.
+    # Ordinary accounts: the previous debit's date is the last debit date
+    # among earlier rows of the account, one window over the rows.
     w = (Window.partitionBy("account_id", S.PART).orderBy(*ORDER)
          .rowsBetween(Window.unboundedPreceding, -1))
     debit_date = F.when(_is_debit(), F.col("transaction_date"))
-    before_slice = (S._heavy_rows(split).where(_is_debit())
-                    .groupBy("account_id", S.PART).agg(F.max("transaction_date").alias("_last"))
-                    .withColumn("_before", F.lag("_last").over(Window.partitionBy("account_id").orderBy(S.PART)))
-                    .select("account_id", S.PART, "_before"))
-    with_prev = (candidates.withColumn("_prev_in_slice", F.last(debit_date, ignorenulls=True).over(w))
-                 .join(F.broadcast(before_slice), ["account_id", S.PART], "left")
-                 .withColumn("_prev", F.coalesce("_prev_in_slice", "_before")))
+    plain = candidates.where(~F.col(S.HEAVY))
+    plain = plain.withColumn("_prev", F.last(debit_date, ignorenulls=True).over(w))
     gap = F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date"))
     label = (F.when(_outlier(debits_only), OUTLIER)
              .when(_is_odd_hour_purchase(), ODD_HOUR)
              .when(_is_debit() & gap.isNotNull() & (gap <= 15), RAPID_FIRE))
-    return (with_prev.withColumn("fraud_flag", label)
-            .where(F.col("fraud_flag").isNotNull())
-            .select(*FLAG_COLUMNS, "loaded_at"))
+    out_cols = [*FLAG_COLUMNS, "loaded_at"]
+    ordinary = (plain.withColumn("fraud_flag", label).where(F.col("fraud_flag").isNotNull())
+                .select(*out_cols))
+    return ordinary.unionByName(_flagged_heavy(split, candidates, debits_only))
+
+
+def _heavy_debit_gaps(split: S.Split, rows: DataFrame) -> DataFrame:
+    """Heavy accounts' debit rows with ``_is_head`` (the first debit of its
+    instant) and ``_head_gap`` (that first debit's gap in whole minutes).
+    Every other debit of an instant follows one at the same time: gap 0."""
+    debits = rows.where(F.col(S.HEAVY) & _is_debit())
+    heads = (S.instant_heads(split, debits, "transaction_date", ["transaction_id", "loaded_at"])
+             .select(F.col("account_id").alias("_a"), F.col(S.PART).alias("_p"),
+                     F.col("transaction_date").alias("_t"), "_head",
+                     F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")).alias("_head_gap")))
+    cond = [debits["account_id"].eqNullSafe(heads["_a"]), debits[S.PART] == heads["_p"],
+            debits["transaction_date"].eqNullSafe(heads["_t"])]
+    return (debits.join(heads, cond, "inner")
+            .withColumn("_is_head", F.struct("transaction_id", "loaded_at") == F.col("_head"))
+            .drop("_a", "_p", "_t", "_head"))
+
+
+def _head_copies(heads: DataFrame, cols: list[str], gap_ok, gap_col: str | None) -> DataFrame:
+    """Rows equal to an instant's first debit (identical copies): the first
+    of them keeps the instant's gap, the others follow it at gap 0. The
+    copies are counted and regenerated, so a huge group of copies is never
+    ordered in one task."""
+    grouped = heads.groupBy(*cols, "_head_gap").agg(F.count(F.lit(1)).alias("_k"))
+    first = grouped.where(gap_ok(F.col("_head_gap")))
+    first = first.select(*cols, *([F.col("_head_gap").alias(gap_col)] if gap_col else []))
+    rest = (grouped.where(F.col("transaction_date").isNotNull())
+            .select(*cols, (F.col("_k") - 1).alias("_k")))
+    rest = S.repeat_rows(rest, "_k")
+    if gap_col:
+        rest = rest.withColumn(gap_col, F.lit(0).cast("long"))
+    return first.unionByName(rest)
+
+
+def _flagged_heavy(split: S.Split, candidates: DataFrame, debits_only: bool) -> DataFrame:
+    """The fraud labels of heavy accounts, without ordering rows in a window."""
+    out_cols = [*FLAG_COLUMNS, "loaded_at"]
+    heavy = candidates.where(F.col(S.HEAVY))
+    row_label = F.when(_outlier(debits_only), OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR)
+    labelled = heavy.withColumn("_row_label", row_label)
+    by_row = (labelled.where(F.col("_row_label").isNotNull())
+              .withColumn("fraud_flag", F.col("_row_label")).select(*out_cols))
+    # Instants and their first debit are taken over all debits; only rows
+    # without a row label can end up labelled by their gap.
+    gaps = _heavy_debit_gaps(split, labelled).where(F.col("_row_label").isNull())
+    followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
+                 .withColumn("fraud_flag", F.lit(RAPID_FIRE)).select(*out_cols))
+    cols = [c for c in out_cols if c != "fraud_flag"]
+    heads = _head_copies(gaps.where(F.col("_is_head")), cols,
+                         lambda g: g.isNotNull() & (g <= 15), None)
+    return by_row.unionByName(followers).unionByName(heads.withColumn("fraud_flag", F.lit(RAPID_FIRE))
+                                                     .select(*out_cols))
 
 
 def fraud_flags(txns: DataFrame, debits_only: bool = False, **kw) -> DataFrame:
@@ -201,12 +249,21 @@ def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True,
     debits = (txns.where(_is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount", "loaded_at"))
     split = S.split_by_time(debits, "account_id", "transaction_date", split_rows, max_parts)
-    prev = S.previous_value(split, "transaction_date", ORDER, "_prev")
-    gap = F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date"))
-    out = (prev.withColumn("minutes_since_last", gap)
-           .where(F.col("minutes_since_last").isNotNull() & (F.col("minutes_since_last") <= max_minutes))
-           .select("transaction_id", "account_id", "transaction_date", "amount", "minutes_since_last",
-                   F.lit(FLAG_PREFIX + RAPID_FIRE).alias("fraud_flag")))
+    cols = ["transaction_id", "account_id", "transaction_date", "amount", "minutes_since_last"]
+    w = Window.partitionBy("account_id", S.PART).orderBy(*ORDER)
+    plain = (split.rows.where(~F.col(S.HEAVY))
+             .withColumn("minutes_since_last",
+                         F.timestamp_diff("MINUTE", F.lag("transaction_date").over(w), F.col("transaction_date")))
+             .where(F.col("minutes_since_last").isNotNull() & (F.col("minutes_since_last") <= max_minutes))
+             .select(*cols))
+    gaps = _heavy_debit_gaps(split, split.rows)
+    followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
+                 .withColumn("minutes_since_last", F.lit(0).cast("long")).select(*cols))
+    heads = _head_copies(gaps.where(F.col("_is_head")),
+                         ["transaction_id", "account_id", "transaction_date", "amount", "loaded_at"],
+                         lambda g: g.isNotNull() & (g <= max_minutes), "minutes_since_last").select(*cols)
+    out = (plain.unionByName(followers).unionByName(heads)
+           .withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE)))
     return out.orderBy(F.col("account_id").asc_nulls_first(), "transaction_date") if sort else out
 
 

@@ -91,9 +91,18 @@ def split_by_time(df: DataFrame, key: str, ts: str = "transaction_date",
 
 
 def _heavy_rows(split: Split) -> DataFrame:
-    """Only the rows of heavy keys (broadcast semi join on the small key table)."""
-    keys = split.heavy.select(split.key)
-    return split.rows.join(F.broadcast(keys), split.key, "left_semi")
+    """Only the rows of heavy keys (broadcast semi join on the small key
+    table; a NULL key is a key like any other)."""
+    keys = split.heavy.select(F.col(split.key).alias("_hk"))
+    return split.rows.join(F.broadcast(keys), split.rows[split.key].eqNullSafe(keys["_hk"]), "left_semi")
+
+
+def _join_slices(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Left join of rows to a small per-(key, slice) table by broadcast,
+    matching NULL keys too."""
+    t = table.withColumnRenamed(key, "_jk").withColumnRenamed(PART, "_jp")
+    cond = [rows[key].eqNullSafe(t["_jk"]), rows[PART] == t["_jp"]]
+    return rows.join(F.broadcast(t), cond, "left").drop("_jk", "_jp")
 
 
 def running_sum(split: Split, value: str, order: str, out: str) -> DataFrame:
@@ -120,7 +129,7 @@ def running_sum(split: Split, value: str, order: str, out: str) -> DataFrame:
                .select(key, PART, "_carry"))
     wi = Window.partitionBy(key, PART).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     within = F.sum("_isum").over(wi)
-    balances = (instants.join(F.broadcast(carried), [key, PART], "left")
+    balances = (_join_slices(instants, carried, key)
                 .withColumn("_bal", F.when(within.isNull() & F.col("_carry").isNull(), F.lit(None))
                             .otherwise(F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))))
                 .select(F.col(key).alias("_k"), F.col(PART).alias("_p"), F.col(order).alias("_o"), "_bal"))
@@ -144,7 +153,7 @@ def previous_value(split: Split, value: str, order: list[str], out: str) -> Data
                      .select(key, PART, "_before"))
     rows = (split.rows.withColumn("_rn", F.row_number().over(w))
             .withColumn("_lag", F.lag(value).over(w)))
-    joined = rows.join(F.broadcast(last_of_slice), [key, PART], "left")
+    joined = _join_slices(rows, last_of_slice, key)
     return (joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag")))
             .drop("_rn", "_lag", "_before"))
 
@@ -224,14 +233,14 @@ def rank_desc(df: DataFrame, key: str, value: str, out: str,
                           .when(F.col(value).isNull(), F.lit(RANK_GRID + 1))
                           .otherwise(F.size(F.filter("_cuts", lambda c: c < F.col(value)))))
               .drop("_hkey", "_cuts"))
-    above = (tagged.join(F.broadcast(heavy.withColumnRenamed("_hkey", key)), key, "left_semi")
+    above = (tagged.join(F.broadcast(heavy), tagged[key].eqNullSafe(heavy["_hkey"]), "left_semi")
              .groupBy(key, PART).agg(F.count(F.lit(1)).alias("_cnt"))
              .withColumn("_above", F.sum("_cnt").over(
                  Window.partitionBy(key).orderBy(F.desc(PART))
                  .rowsBetween(Window.unboundedPreceding, -1)))
              .select(key, PART, "_above"))
     w = Window.partitionBy(key, PART).orderBy(F.desc(value))
-    return (tagged.join(F.broadcast(above), [key, PART], "left")
+    return (_join_slices(tagged, above, key)
             .withColumn(out, (F.rank().over(w) + F.coalesce(F.col("_above"), F.lit(0))).cast("int"))
             .drop(PART, "_above"))
 
@@ -246,6 +255,35 @@ def row_numbers(split: Split, order: list[str], out: str) -> DataFrame:
                    Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
                .select(key, PART, "_before"))
     w = Window.partitionBy(key, PART).orderBy(*order)
-    return (split.rows.join(F.broadcast(carried), [key, PART], "left")
+    return (_join_slices(split.rows, carried, key)
             .withColumn(out, (F.row_number().over(w) + F.coalesce(F.col("_before"), F.lit(0))).cast("long"))
             .drop("_before"))
+
+
+# Largest number of copies generated from one row by a single task.
+REPEAT_CHUNK = 100_000
+
+
+def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFrame:
+    """Each row ``count`` times (``count`` >= 0), generated in chunks of at most
+    ``chunk`` rows that are spread over tasks, so a row standing for a huge
+    number of identical copies is not expanded in one task."""
+    n = F.col(count)
+    chunks = (df.where(n > 0)
+              .withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+                                                         F.ceil(n / chunk).cast("long") - 1)))
+              .withColumn("_take", F.least(F.lit(chunk).cast("long"), n - F.col("_chunk") * chunk)))
+    spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count][:2])
+    return (spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_take").cast("int"))))
+            .drop("_chunk", "_take", "_one", count))
+
+
+def instant_heads(split: Split, rows: DataFrame, ts: str, tie: list[str]) -> DataFrame:
+    """For heavy keys: one row per instant (key, slice, ``ts``) of ``rows``,
+    with ``_head``, the smallest ``tie`` struct at that instant (the row that
+    comes first), and ``_prev``, the ``ts`` of the key's previous instant
+    (NULL for the first; undated instants come first)."""
+    key = split.key
+    inst = (rows.where(F.col(HEAVY)).groupBy(key, PART, ts)
+            .agg(F.min(F.struct(*tie)).alias("_head")))
+    return previous_value(Split(inst, split.heavy, key), ts, [ts], "_prev")

@@ -120,3 +120,27 @@ def test_latest_fraud_flags_matches_sql(spark, sf001):
     assert len(got) == 100
     from tests.conftest import rows_of
     assert [rows_of([g]) for g in got] == [rows_of([e]) for e in expected]
+
+
+def test_hot_instant_copies_sliced_equals_plain(spark):
+    """Copies of an instant's first debit, followers at the same second, an
+    undated debit and a busy NULL account: sliced and plain agree."""
+    from tests.conftest import rows_of
+    t0 = dt.datetime(2024, 7, 1, 12)
+    rows = [(1, 1, t0, Decimal("-2.00"), "x", "purchase")] * 120            # copies of the head
+    rows += [(2, 1, t0, Decimal("-3.00"), "x", "transfer")] * 40             # followers, same second
+    rows += [(10 + i, 1, t0 - dt.timedelta(minutes=7 * i), Decimal("-4.00"), "x", "withdrawal")
+             for i in range(1, 30)]
+    rows += [(50, 1, t0 - dt.timedelta(minutes=3), Decimal("-5000.00"), "x", "purchase")]  # an outlier
+    rows += [(60, 1, None, Decimal("-1.00"), "x", "purchase"), (61, 1, t0, Decimal("9.00"), "x", "deposit")]
+    rows += [(70 + i, None, t0 + dt.timedelta(minutes=5 * i), Decimal("-1.00"), "x", "purchase")
+             for i in range(40)]
+    df = _tx(spark, rows)
+    for fn, kw in ((FR.rapid_fire_debits, {"sort": False}), (FR.fraud_flags, {}),
+                   (FR.fraud_flags, {"debits_only": True})):
+        plain = rows_of([tuple(r) for r in fn(df, split_rows=10**9, **kw).collect()])
+        sliced = rows_of([tuple(r) for r in fn(df, split_rows=8, max_parts=1000, **kw).collect()])
+        assert plain == sliced
+    gaps = [r.minutes_since_last for r in FR.rapid_fire_debits(df, split_rows=8, max_parts=1000).collect()
+            if r.transaction_date == t0]
+    assert sorted(gaps) == [0] * 159 + [3]
