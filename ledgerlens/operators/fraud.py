@@ -56,6 +56,8 @@ def debit_stats(txns: DataFrame) -> DataFrame:
 def _stats_per_slice(stats: DataFrame, split: S.Split) -> DataFrame:
     """Account statistics keyed by (account, slice): one row per slice of a
     heavy account (bounded, broadcast-joined), slice 0 otherwise."""
+    if not split.has_heavy:
+        return stats.withColumn(S.PART, F.lit(0).cast("long"))
     slices = (split.heavy.select("account_id",
                                  F.explode(F.sequence(F.lit(-1).cast("long"), F.col("_parts") - 1))
                                  .alias(S.PART)))
@@ -90,6 +92,8 @@ def _flagged(txns: DataFrame, debits_only: bool = False,
     out_cols = [*FLAG_COLUMNS, "loaded_at"]
     ordinary = (plain.withColumn("fraud_flag", label).where(F.col("fraud_flag").isNotNull())
                 .select(*out_cols))
+    if not split.has_heavy:
+        return ordinary
     return ordinary.unionByName(_flagged_heavy(split, candidates, debits_only))
 
 
@@ -256,14 +260,16 @@ def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True,
                          F.timestamp_diff("MINUTE", F.lag("transaction_date").over(w), F.col("transaction_date")))
              .where(F.col("minutes_since_last").isNotNull() & (F.col("minutes_since_last") <= max_minutes))
              .select(*cols))
-    gaps = _heavy_debit_gaps(split, split.rows)
-    followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
-                 .withColumn("minutes_since_last", F.lit(0).cast("long")).select(*cols))
-    heads = _head_copies(gaps.where(F.col("_is_head")),
-                         ["transaction_id", "account_id", "transaction_date", "amount", "loaded_at"],
-                         lambda g: g.isNotNull() & (g <= max_minutes), "minutes_since_last").select(*cols)
-    out = (plain.unionByName(followers).unionByName(heads)
-           .withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE)))
+    out = plain
+    if split.has_heavy:
+        gaps = _heavy_debit_gaps(split, split.rows)
+        followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
+                     .withColumn("minutes_since_last", F.lit(0).cast("long")).select(*cols))
+        heads = _head_copies(gaps.where(F.col("_is_head")),
+                             ["transaction_id", "account_id", "transaction_date", "amount", "loaded_at"],
+                             lambda g: g.isNotNull() & (g <= max_minutes), "minutes_since_last").select(*cols)
+        out = out.unionByName(followers).unionByName(heads)
+    out = out.withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE))
     return out.orderBy(F.col("account_id").asc_nulls_first(), "transaction_date") if sort else out
 
 

@@ -42,9 +42,10 @@ DEFAULT_MAX_PARTS = 20_000
 class Split:
     """Rows tagged with their slice, and the per-heavy-key slicing table."""
 
-    rows: DataFrame   # input columns + _sec + _part
+    rows: DataFrame   # input columns + _sec + _part + _heavy
     heavy: DataFrame  # key, _parts, _lo, _span   (at most max_parts rows)
     key: str
+    has_heavy: bool = True
 
 
 def _heavy_keys(df: DataFrame, key: str, split_rows: int, max_parts: int,
@@ -80,7 +81,18 @@ def split_by_time(df: DataFrame, key: str, ts: str = "transaction_date",
     ``numeric`` the ``ts`` column is an integral position used as it is.
     """
     with_sec = df.withColumn(SEC, F.col(ts).cast("long") if numeric else epoch_seconds(ts))
-    heavy = _heavy_keys(with_sec, key, split_rows, max_parts, min_width)
+    # The heavy-key table has at most max_parts rows by construction, so it
+    # is computed once here and shipped as a small local table; when no key
+    # is heavy the slicing steps are left out of the plan altogether.
+    found = _heavy_keys(with_sec, key, split_rows, max_parts, min_width)
+    heavy = df.sparkSession.createDataFrame(found.collect(), found.schema)
+    has_heavy = not heavy.isEmpty()
+    if not has_heavy:
+        tagged = (with_sec.withColumn(PART, F.lit(0).cast("long")).withColumn(HEAVY, F.lit(False))
+                  .withColumn("_parts", F.lit(None).cast("long")).withColumn("_lo", F.lit(None).cast("long"))
+                  .withColumn("_span", F.lit(None).cast("long")))
+        drop = [] if keep_slicing else ["_parts", "_lo", "_span"]
+        return Split(tagged.drop(*drop), heavy.withColumnRenamed("_hkey", key), key, False)
     tagged = (with_sec.join(F.broadcast(heavy), with_sec[key].eqNullSafe(heavy["_hkey"]), "left")
               .withColumn(PART, F.when(F.col("_parts").isNull(), F.lit(0).cast("long"))
                           .when(F.col(SEC).isNull(), F.lit(-1).cast("long"))
@@ -121,6 +133,8 @@ def running_sum(split: Split, value: str, order: str, out: str) -> DataFrame:
     rows = split.rows
     w = Window.partitionBy(key, PART).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     ordinary = rows.where(~F.col(HEAVY)).withColumn(out, F.sum(value).over(w))
+    if not split.has_heavy:
+        return ordinary
 
     instants = (rows.where(F.col(HEAVY)).groupBy(key, PART, order).agg(F.sum(value).alias("_isum")))
     carried = (instants.groupBy(key, PART).agg(F.sum("_isum").alias("_slice_sum"))
@@ -147,6 +161,8 @@ def previous_value(split: Split, value: str, order: list[str], out: str) -> Data
     """
     key = split.key
     w = Window.partitionBy(key, PART).orderBy(*order)
+    if not split.has_heavy:
+        return split.rows.withColumn(out, F.lag(value).over(w))
     last_of_slice = (_heavy_rows(split).groupBy(key, PART)
                      .agg(F.max_by(value, F.struct(*order)).alias("_last"))
                      .withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy(PART)))
@@ -185,6 +201,8 @@ def members_of_dense_spans(df: DataFrame, key: str, ts: str, min_count: int, spa
                                         >= min_count).cast("int"))
     plain = (plain.withColumn("_member", F.max("_start").over(w.rangeBetween(-span_seconds, 0)))
              .where(F.col("_member") == 1).select(*cols))
+    if not split.has_heavy:
+        return plain
 
     # Heavy keys: instants with counts, sliced with neighbour copies.
     inst = (rows.where(F.col(HEAVY)).groupBy(key, SEC, "_parts", "_lo", "_span")
@@ -250,6 +268,9 @@ def row_numbers(split: Split, order: list[str], out: str) -> DataFrame:
     ``order[0]`` must be the split timestamp. Each slice adds the row count
     of the slices before it."""
     key = split.key
+    if not split.has_heavy:
+        w = Window.partitionBy(key, PART).orderBy(*order)
+        return split.rows.withColumn(out, F.row_number().over(w).cast("long"))
     carried = (_heavy_rows(split).groupBy(key, PART).agg(F.count(F.lit(1)).alias("_cnt"))
                .withColumn("_before", F.sum("_cnt").over(
                    Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
