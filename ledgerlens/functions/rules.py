@@ -78,7 +78,7 @@ def norm_enum(c: str | Column) -> Column:
 def income_tier(income: str | Column = "income", contiguous: bool = False) -> Column:
     """Income tier with inclusive bounds.
 
-    By default the reference rule is kept: incomes strictly between 80000 and
+    By default the standard rule is kept: incomes strictly between 80000 and
     80001, and NULL, fall through to High Income. ``contiguous=True`` closes
     that gap and leaves a NULL income without a tier.
     """

@@ -2,7 +2,7 @@
 
 Every random draw is a hash of (seed, stream name, row key) turned into a
 uniform number, so the same parameters give the same rows however the data
-is partitioned, and nothing is drawn on the driver. Dense ids are numbered
+is partitioned, and nothing is drawn on the Spark driver. Dense ids are numbered
 in slices (``split.row_numbers``) instead of a global window.
 
 The generators follow the distributions of the bank's test data:
