@@ -28,7 +28,7 @@ from ledgerlens.llm.texts import slices, utf8, written
 #: Added to every word's count, so that unseen words have a probability.
 ADDED = 0.1
 #: How many imagined words from the unigram model a state starts with.
-PRIOR = 5.0
+PRIOR = 1000.0
 CHUNK_TOKENS = 1 << 20
 SHARD_TOKENS = 1 << 21
 #: The token after the last word, which is also the history of the first word.

@@ -134,10 +134,19 @@ class ConditionalRandomField:
 
 
 def toxic_features(texts: list[bytes], toxic: np.ndarray) -> set[bytes]:
-    """Features met in toxic documents so much more often than in all that chance is ruled out."""
-    inside, everywhere = Counter(), Counter()
+    """Features met in toxic documents so much more often than in all that chance is ruled out.
+
+    Copies would count one choice of words many times, so of texts whose words
+    share the smallest hash, as most near copies do, one counts.
+    """
+    inside, everywhere, met = Counter(), Counter(), set()
     for text, label in zip(texts, toxic):
-        found = {f for w in set(text.split()) for f in word_features(w)}
+        words = set(text.split())
+        lowest = min(map(xxhash.xxh64_intdigest, words), default=0)
+        if lowest in met:
+            continue
+        met.add(lowest)
+        found = {f for w in words for f in word_features(w)}
         everywhere.update(found)
         if label:
             inside.update(found)
