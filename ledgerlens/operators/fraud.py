@@ -7,15 +7,13 @@ whole minutes (truncated) since the account's previous debit, debits ordered
 by date (undated first), transaction_id, loaded_at. Every feed row counts as
 given, exact repeats and corrections included.
 
-Plan shape of the combined view: one map-side combined aggregate for the
-statistics, then a single shuffle of the feed on (account, time slice) that
-serves the statistics join and the ordered window together. Busy accounts
-are cut into time slices (``ledgerlens.operators.split``).
+No step orders the rows of an account: gaps are taken between instants within
+a day (``ledgerlens.operators.split``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import income_tier, month_label, norm_enum
@@ -53,103 +51,48 @@ def debit_stats(txns: DataFrame) -> DataFrame:
             .drop("_debits"))
 
 
-def _stats_per_slice(stats: DataFrame, split: S.Split) -> DataFrame:
-    """Account statistics keyed by (account, slice): one row per slice of a
-    heavy account (bounded, broadcast-joined), slice 0 otherwise."""
-    if not split.has_heavy:
-        return stats.withColumn(S.PART, F.lit(0).cast("long"))
-    slices = (split.heavy.select("account_id",
-                                 F.explode(F.sequence(F.lit(-1).cast("long"), F.col("_parts") - 1))
-                                 .alias(S.PART)))
-    return (stats.join(F.broadcast(slices), "account_id", "left")
-            .withColumn(S.PART, F.coalesce(F.col(S.PART), F.lit(0).cast("long"))))
+def _is_outlier(sigmas: int = 3):
+    """Strictly more than ``sigmas`` deviations from the mean. The deviation is a
+    rounded number, so a distance equal to the bound but for rounding is no outlier."""
+    bound = F.col("stddev_amount") * sigmas
+    return F.abs(F.col("amount") - F.col("avg_amount")).cast("double") > bound * (1 + 1e-9) + 1e-6
 
 
-def _outlier(debits_only: bool):
-    test = F.abs(F.col("amount") - F.col("avg_amount")) > F.col("stddev_amount") * 3
-    return (_is_debit() & test) if debits_only else test
-
-
-def _flagged(txns: DataFrame, debits_only: bool = False,
-             split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def _flagged(txns: DataFrame, debits_only: bool = False) -> DataFrame:
     """Combined view with loaded_at kept (for ordering by callers)."""
-    rows = txns.where(F.col("account_id").isNotNull()).select(*FLAG_COLUMNS[:-1], "loaded_at")
-    split = S.split_by_time(rows, "account_id", "transaction_date", split_rows, max_parts)
-    stats = _stats_per_slice(debit_stats(rows), split)
-    candidates = split.rows.join(stats, ["account_id", S.PART])
-
-    # Ordinary accounts: the previous debit's date is the last debit date
-    # among earlier rows of the account, one window over the rows.
-    w = (Window.partitionBy("account_id", S.PART).orderBy(*ORDER)
-         .rowsBetween(Window.unboundedPreceding, -1))
-    debit_date = F.when(_is_debit(), F.col("transaction_date"))
-    plain = candidates.where(~F.col(S.HEAVY))
-    plain = plain.withColumn("_prev", F.last(debit_date, ignorenulls=True).over(w))
-    gap = F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date"))
-    label = (F.when(_outlier(debits_only), OUTLIER)
-             .when(_is_odd_hour_purchase(), ODD_HOUR)
-             .when(_is_debit() & gap.isNotNull() & (gap <= 15), RAPID_FIRE))
-    out_cols = [*FLAG_COLUMNS, "loaded_at"]
-    ordinary = (plain.withColumn("fraud_flag", label).where(F.col("fraud_flag").isNotNull())
-                .select(*out_cols))
-    if not split.has_heavy:
-        return ordinary
-    return ordinary.unionByName(_flagged_heavy(split, candidates, debits_only))
-
-
-def _heavy_debit_gaps(split: S.Split, rows: DataFrame) -> DataFrame:
-    """Heavy accounts' debit rows with ``_is_head`` (the first debit of its
-    instant) and ``_head_gap`` (that first debit's gap in whole minutes).
-    Every other debit of an instant follows one at the same time: gap 0."""
-    debits = rows.where(F.col(S.HEAVY) & _is_debit())
-    heads = (S.instant_heads(split, debits, "transaction_date", ["transaction_id", "loaded_at"])
-             .select(F.col("account_id").alias("_a"), F.col(S.PART).alias("_p"),
-                     F.col("transaction_date").alias("_t"), "_head",
-                     F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")).alias("_head_gap")))
-    cond = [debits["account_id"].eqNullSafe(heads["_a"]), debits[S.PART] == heads["_p"],
-            debits["transaction_date"].eqNullSafe(heads["_t"])]
-    return (debits.join(heads, cond, "inner")
-            .withColumn("_is_head", F.struct("transaction_id", "loaded_at") == F.col("_head"))
-            .drop("_a", "_p", "_t", "_head"))
-
-
-def _head_copies(heads: DataFrame, cols: list[str], gap_ok, gap_col: str | None) -> DataFrame:
-    """Rows equal to an instant's first debit (identical copies): the first
-    of them keeps the instant's gap, the others follow it at gap 0. The
-    copies are counted and regenerated, so a huge group of copies is never
-    ordered in one task."""
-    grouped = heads.groupBy(*cols, "_head_gap").agg(F.count(F.lit(1)).alias("_k"))
-    first = grouped.where(gap_ok(F.col("_head_gap")))
-    first = first.select(*cols, *([F.col("_head_gap").alias(gap_col)] if gap_col else []))
-    rest = (grouped.where(F.col("transaction_date").isNotNull())
-            .select(*cols, (F.col("_k") - 1).alias("_k")))
-    rest = S.repeat_rows(rest, "_k")
-    if gap_col:
-        rest = rest.withColumn(gap_col, F.lit(0).cast("long"))
-    return first.unionByName(rest)
-
-
-def _flagged_heavy(split: S.Split, candidates: DataFrame, debits_only: bool) -> DataFrame:
-    """The fraud labels of heavy accounts, without ordering rows in a window."""
-    out_cols = [*FLAG_COLUMNS, "loaded_at"]
-    heavy = candidates.where(F.col(S.HEAVY))
-    row_label = F.when(_outlier(debits_only), OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR)
-    labelled = heavy.withColumn("_row_label", row_label)
-    by_row = (labelled.where(F.col("_row_label").isNotNull())
-              .withColumn("fraud_flag", F.col("_row_label")).select(*out_cols))
-    # Instants and their first debit are taken over all debits; only rows
-    # without a row label can end up labelled by their gap.
-    gaps = _heavy_debit_gaps(split, labelled).where(F.col("_row_label").isNull())
-    followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
-                 .withColumn("fraud_flag", F.lit(RAPID_FIRE)).select(*out_cols))
-    cols = [c for c in out_cols if c != "fraud_flag"]
-    heads = _head_copies(gaps.where(F.col("_is_head")), cols,
-                         lambda g: g.isNotNull() & (g <= 15), None)
-    return by_row.unionByName(followers).unionByName(heads.withColumn("fraud_flag", F.lit(RAPID_FIRE))
-                                                     .select(*out_cols))
-
-
-def fraud_flags(txns: DataFrame, debits_only: bool = False, **kw) -> DataFrame:
+    columns = [*FLAG_COLUMNS[:-1], "loaded_at"]
+    rows = txns.where(F.col("account_id").isNotNull()).select(*columns)
+    outlier = _is_debit() & _is_outlier() if debits_only else _is_outlier()
+    labelled = rows.join(debit_stats(rows), "account_id").withColumn(
+        "fraud_flag", F.when(outlier, OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR))
+    by_row = labelled.where(F.col("fraud_flag").isNotNull()).select(*columns, "fraud_flag")
+    # Gaps run over all debits; only rows without another label can be labelled by theirs.
+    rapid = _debit_gaps(labelled.where(_is_debit()), columns, F.col("fraud_flag").isNull()) \
+        .where(F.col("minutes_since_last") <= 15).select(*columns, F.lit(RAPID_FIRE).alias("fraud_flag"))
+    return by_row.unionByName(rapid)
+
+
+def _debit_gaps(debits: DataFrame, columns: list[str], wanted=None) -> DataFrame:
+    """``columns`` of the debits with a previous one, and ``minutes_since_last``.
+
+    The first debit of an instant follows the account's previous instant; every
+    other one there follows at gap 0. Copies of that first debit are counted
+    and made again from the count, so they are never ordered. ``wanted`` picks
+    the rows to return after all have been counted as previous debits.
+    """
+    heads = S.instant_heads(debits, "account_id", "transaction_date", ["transaction_id", "loaded_at"])
+    rows = debits if wanted is None else debits.where(wanted)
+    rows = S.join_back(rows, heads, ["account_id", "transaction_date"]).withColumn(
+        "minutes_since_last", F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")))
+    first = F.struct("transaction_id", "loaded_at") == F.col("_head")
+    dated, zero = F.col("transaction_date").isNotNull(), F.lit(0).cast("long").alias("minutes_since_last")
+    copies = rows.where(first).groupBy(*columns, "minutes_since_last").agg(F.count(F.lit(1)).alias("_k"))
+    others = S.repeat_rows(copies.where(dated).select(*columns, (F.col("_k") - 1).alias("_k")), "_k")
+    return (rows.where(~first & dated).select(*columns, zero).unionByName(others.select(*columns, zero))
+            .unionByName(copies.where(F.col("minutes_since_last").isNotNull()).select(*columns, "minutes_since_last")))
+
+
+def fraud_flags(txns: DataFrame, debits_only: bool = False) -> DataFrame:
     """The combined fraud view: one label per flagged row, first match wins:
     outlier amount, odd hour, rapid-fire burst.
 
@@ -157,7 +100,7 @@ def fraud_flags(txns: DataFrame, debits_only: bool = False, **kw) -> DataFrame:
     at least one debit; credits are tested against the debit statistics
     unless ``debits_only`` limits the outlier test to debits.
     """
-    return _flagged(txns, debits_only, **kw).drop("loaded_at")
+    return _flagged(txns, debits_only).drop("loaded_at")
 
 
 _FLAGS_SQL = """
@@ -189,23 +132,19 @@ LATEST_FRAUD_FLAGS_SQL = (_FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd")
                           + "ORDER BY transaction_date DESC NULLS LAST, transaction_id, loaded_at\nLIMIT 100\n")
 
 
-def latest_fraud_flags(txns: DataFrame, n: int = 100, **kw) -> DataFrame:
+def latest_fraud_flags(txns: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recent rows of the combined view (a top-k report)."""
-    return (_flagged(txns, **kw)
+    return (_flagged(txns)
             .orderBy(F.col("transaction_date").desc_nulls_last(), "transaction_id", "loaded_at")
             .limit(n).drop("loaded_at"))
 
 
-def amount_outliers(txns: DataFrame, sigmas: int = 3, sort: bool = True,
-                    split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def amount_outliers(txns: DataFrame, sigmas: int = 3, sort: bool = True) -> DataFrame:
     """Debits strictly more than ``sigmas`` population standard deviations from
     their account's mean debit (the row is in its own statistics)."""
     debits = (txns.where(F.col("account_id").isNotNull() & _is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount"))
-    split = S.split_by_time(debits, "account_id", "transaction_date", split_rows, max_parts)
-    stats = _stats_per_slice(debit_stats(debits), split)
-    out = (split.rows.join(stats, ["account_id", S.PART])
-           .where(F.abs(F.col("amount") - F.col("avg_amount")) > F.col("stddev_amount") * sigmas)
+    out = (debits.join(debit_stats(debits), "account_id").where(_is_outlier(sigmas))
            .select("transaction_id", "account_id", "transaction_date", "amount", "avg_amount",
                    "stddev_amount", F.lit(FLAG_PREFIX + OUTLIER).alias("fraud_flag")))
     return out.orderBy(F.abs(F.col("amount")).desc()) if sort else out
@@ -245,30 +184,13 @@ WHERE lower(trim(transaction_type)) = 'purchase' AND hour(transaction_date) BETW
 """
 
 
-def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True,
-                      split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True) -> DataFrame:
     """Debits at most ``max_minutes`` whole minutes after the account's previous
     debit (NULL account is one account; the first debit of a run is not
     flagged)."""
     debits = (txns.where(_is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount", "loaded_at"))
-    split = S.split_by_time(debits, "account_id", "transaction_date", split_rows, max_parts)
-    cols = ["transaction_id", "account_id", "transaction_date", "amount", "minutes_since_last"]
-    w = Window.partitionBy("account_id", S.PART).orderBy(*ORDER)
-    plain = (split.rows.where(~F.col(S.HEAVY))
-             .withColumn("minutes_since_last",
-                         F.timestamp_diff("MINUTE", F.lag("transaction_date").over(w), F.col("transaction_date")))
-             .where(F.col("minutes_since_last").isNotNull() & (F.col("minutes_since_last") <= max_minutes))
-             .select(*cols))
-    out = plain
-    if split.has_heavy:
-        gaps = _heavy_debit_gaps(split, split.rows)
-        followers = (gaps.where(~F.col("_is_head") & F.col("transaction_date").isNotNull())
-                     .withColumn("minutes_since_last", F.lit(0).cast("long")).select(*cols))
-        heads = _head_copies(gaps.where(F.col("_is_head")),
-                             ["transaction_id", "account_id", "transaction_date", "amount", "loaded_at"],
-                             lambda g: g.isNotNull() & (g <= max_minutes), "minutes_since_last").select(*cols)
-        out = out.unionByName(followers).unionByName(heads)
+    out = _debit_gaps(debits, debits.columns).where(F.col("minutes_since_last") <= max_minutes).drop("loaded_at")
     out = out.withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE))
     return out.orderBy(F.col("account_id").asc_nulls_first(), "transaction_date") if sort else out
 
@@ -287,15 +209,14 @@ FROM d WHERE prev IS NOT NULL AND transaction_date IS NOT NULL
 """
 
 
-def burst_clusters(txns: DataFrame, min_count: int = 3, minutes: int = 15,
-                   split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def burst_clusters(txns: DataFrame, min_count: int = 3, minutes: int = 15) -> DataFrame:
     """Debits inside some closed span of ``minutes`` holding at least
     ``min_count`` debits of their account (repeats count)."""
     debits = (txns.where(_is_debit() & F.col("account_id").isNotNull()
                          & F.col("transaction_date").isNotNull())
               .select("transaction_id", "account_id", "transaction_date", "amount"))
     return S.members_of_dense_spans(debits, "account_id", "transaction_date", min_count,
-                                    minutes * 60, split_rows, max_parts)
+                                    minutes * 60)
 
 
 BURST_CLUSTERS_SQL = """

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ledgerlens.plans.store import write_table
 from ledgerlens.session import job_dir
@@ -27,7 +28,7 @@ def load_csv(spark: SparkSession, csv_drops: DataFrame, kind: str) -> DataFrame:
     path = job_dir(spark, f"load_{kind}")
     parsed.withColumn("outcome", outcome).write.partitionBy("outcome").parquet(path)
     typed = ["file_name", "line_no", *layout.names] + (["loaded_at"] if kind == "transactions" else [])
-    written = spark.read.parquet(path)
+    written = spark.read.schema(StructType([*parsed.schema, StructField("outcome", StringType())])).parquet(path)
     return written.where(F.col("outcome") == "accepted").select(*typed)
 
 

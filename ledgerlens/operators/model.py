@@ -22,22 +22,27 @@ FEATURES = ["income", "interest_rate", "loan_amount", "term_days"]
 
 
 def loan_features(loans: DataFrame, customers: DataFrame) -> DataFrame:
-    """Loans with a known borrower and complete features, with label and status."""
-    return (loans.join(customers.select("customer_id", "income"), "customer_id")
+    """All loans with features, label and status. A missing feature takes the mean of
+    the others, and ``n_missing`` tells the model how many were missing."""
+    missing = sum((F.col(c).isNull().cast("double") for c in FEATURES), F.lit(0.0))
+    rows = (loans.join(customers.select("customer_id", "income"), "customer_id", "left")
             .select("loan_id", "customer_id", norm_enum("status").alias("status"),
                     F.col("income").cast("double").alias("income"),
                     F.col("interest_rate").cast("double").alias("interest_rate"),
                     F.col("loan_amount").cast("double").alias("loan_amount"),
                     F.datediff("due_date", "issue_date").cast("double").alias("term_days"))
-            .dropna(subset=FEATURES)
-            .withColumn("label", (F.col("status") == "defaulted").cast("double")))
+            .withColumn("n_missing", missing)
+            .withColumn("label", F.coalesce(F.col("status") == "defaulted", F.lit(False)).cast("double")))
+    means = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(f"_{c}") for c in FEATURES])
+    return rows.crossJoin(F.broadcast(means)).select(
+        "*", *[F.coalesce(c, f"_{c}").alias(f"known_{c}") for c in FEATURES]).drop(*means.columns)
 
 
 def fit_default_model(features: DataFrame, reg: float = 0.01) -> PipelineModel:
     """Fit on loans whose outcome is known (defaulted or paid)."""
     train = features.where(F.col("status").isin("defaulted", "paid"))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=FEATURES, outputCol="raw"),
+        VectorAssembler(inputCols=[*[f"known_{c}" for c in FEATURES], "n_missing"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=50),
     ])

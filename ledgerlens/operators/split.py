@@ -1,284 +1,122 @@
-"""Ordered per-key windows that stay parallel when one key is huge.
-
-A Spark window puts every row of a partition key into one task, and
-adaptive execution splits skewed joins but never windows. When a single
-account carries a third of all transactions, a plain
-``Window.partitionBy("account_id")`` would sort that third in one task.
-
-The operators here first count rows per key (a map-side combined
-aggregate). Keys holding more than ``split_rows`` rows are *heavy*; each is
-cut into ``parts`` slices of equal time width, so rows with equal timestamps
-always share a slice. The windows then run per (key, slice); whatever a
-slice needs from the slices before it (a running total carried in, the
-last value before the slice, neighbours within a time span) comes from small
-per-slice tables joined back by broadcast.
-
-Size bound of what is broadcast: the split threshold is at least
-``ceil(n / max_parts)``, so there are at most ``max_parts`` heavy keys and at
-most ``2 * max_parts`` slices whatever the data size. Ordinary keys get slice
-0 and go through exactly one shuffle, as a plain window would.
+"""Ordered per-key results without a window over a whole key.
+
+A Spark window puts every row of a key into one task, and adaptive execution
+splits skewed joins but never windows. So no operator here orders the rows of
+a key. Rows are first reduced to instants (one row per key and timestamp,
+combined before the shuffle, so copies collapse); instants are ordered within
+their calendar day; and what a day needs from the days before it comes from a
+table with one row per key and day. The result of an instant is joined back to
+its rows, a join that adaptive execution can split. Every key takes this way,
+whatever its size.
+
+Where a whole table has to be ordered, it is dealt out by ranges of the full
+sort key and written, so that each range can be numbered by itself.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import epoch_seconds
+from ledgerlens.plans.store import write_table
 
-PART = "_part"
-SEC = "_sec"
-HEAVY = "_heavy"
-
-# Rows per key above which a key is cut into time slices, and the most
-# slices overall (this bounds every broadcast table below).
-DEFAULT_SPLIT_ROWS = 500_000
-DEFAULT_MAX_PARTS = 20_000
+DAY = "_day"
+DAY_SECONDS = 86_400
 
 
-@dataclass
-class Split:
-    """Rows tagged with their slice, and the per-heavy-key slicing table."""
+def day_of(ts: str) -> Column:
+    """Day number of a timestamp; undated rows form a day before all others."""
+    return F.coalesce(F.floor(epoch_seconds(ts) / DAY_SECONDS), F.lit(-(1 << 40))).cast("long")
 
-    rows: DataFrame   # input columns + _sec + _part + _heavy
-    heavy: DataFrame  # key, _parts, _lo, _span   (at most max_parts rows)
-    key: str
-    has_heavy: bool = True
 
+def join_back(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL; the table's keys are dropped."""
+    right = table.select(*[F.col(c).alias(f"_r_{c}") if c in keys else F.col(c) for c in table.columns])
+    on = [rows[k].eqNullSafe(right[f"_r_{k}"]) for k in keys]
+    return rows.join(right, on, how).drop(*[f"_r_{k}" for k in keys])
 
-def _heavy_keys(df: DataFrame, key: str, split_rows: int, max_parts: int,
-                min_width: int) -> DataFrame:
-    counts = (df.groupBy(key)
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.min(SEC).alias("_lo"), F.max(SEC).alias("_hi")))
-    total = counts.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(split_rows), F.ceil(total / F.lit(max_parts)))
-    span = F.col("_hi") - F.col("_lo") + 1
-    by_rows = F.ceil(F.col("_n") / threshold)
-    by_width = F.greatest(F.lit(1), F.floor(span / F.lit(max(min_width, 1))))
-    return (counts.where((F.col("_n") > threshold) & F.col("_lo").isNotNull())
-            .select(F.col(key).alias("_hkey"),
-                    F.least(by_rows, by_width).cast("long").alias("_parts"),
-                    "_lo", span.alias("_span")))
 
+def running_sum(rows: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
+    """Sum of ``value`` over the key's rows at or before this row's ``ts``.
 
-def slice_of(sec: Column) -> Column:
-    """Slice index of a second within a heavy key (needs _parts, _lo, _span)."""
-    return F.least(F.col("_parts") - 1,
-                   F.floor((sec - F.col("_lo")) * F.col("_parts") / F.col("_span"))).cast("long")
-
-
-def split_by_time(df: DataFrame, key: str, ts: str = "transaction_date",
-                  split_rows: int = DEFAULT_SPLIT_ROWS, max_parts: int = DEFAULT_MAX_PARTS,
-                  min_width: int = 1, keep_slicing: bool = False, numeric: bool = False) -> Split:
-    """Tag rows with ``_part``: 0 for ordinary keys, the time slice for heavy
-    ones (-1 for a heavy key's rows without a timestamp, which sort first).
-
-    NULL keys are one group. With ``keep_slicing`` the slicing columns
-    (_parts, _lo, _span; NULL for ordinary keys) stay on the rows. With
-    ``numeric`` the ``ts`` column is an integral position used as it is.
+    Rows with equal timestamps share one total, undated rows come first, NULL
+    values add nothing, and a total over only NULLs is NULL.
     """
-    with_sec = df.withColumn(SEC, F.col(ts).cast("long") if numeric else epoch_seconds(ts))
-    # The heavy-key table has at most max_parts rows by construction, so it
-    # is computed once here and shipped as a small local table; when no key
-    # is heavy the slicing steps are left out of the plan altogether.
-    found = _heavy_keys(with_sec, key, split_rows, max_parts, min_width)
-    heavy = df.sparkSession.createDataFrame(found.collect(), found.schema)
-    has_heavy = not heavy.isEmpty()
-    if not has_heavy:
-        tagged = (with_sec.withColumn(PART, F.lit(0).cast("long")).withColumn(HEAVY, F.lit(False))
-                  .withColumn("_parts", F.lit(None).cast("long")).withColumn("_lo", F.lit(None).cast("long"))
-                  .withColumn("_span", F.lit(None).cast("long")))
-        drop = [] if keep_slicing else ["_parts", "_lo", "_span"]
-        return Split(tagged.drop(*drop), heavy.withColumnRenamed("_hkey", key), key, False)
-    tagged = (with_sec.join(F.broadcast(heavy), with_sec[key].eqNullSafe(heavy["_hkey"]), "left")
-              .withColumn(PART, F.when(F.col("_parts").isNull(), F.lit(0).cast("long"))
-                          .when(F.col(SEC).isNull(), F.lit(-1).cast("long"))
-                          .otherwise(slice_of(F.col(SEC))))
-              .withColumn(HEAVY, F.col("_parts").isNotNull()))
-    drop = ["_hkey"] if keep_slicing else ["_hkey", "_parts", "_lo", "_span"]
-    return Split(tagged.drop(*drop), heavy.withColumnRenamed("_hkey", key), key)
-
-
-def _heavy_rows(split: Split) -> DataFrame:
-    """Only the rows of heavy keys (broadcast semi join on the small key
-    table; a NULL key is a key like any other)."""
-    keys = split.heavy.select(F.col(split.key).alias("_hk"))
-    return split.rows.join(F.broadcast(keys), split.rows[split.key].eqNullSafe(keys["_hk"]), "left_semi")
-
-
-def _join_slices(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join of rows to a small per-(key, slice) table by broadcast,
-    matching NULL keys too."""
-    t = table.withColumnRenamed(key, "_jk").withColumnRenamed(PART, "_jp")
-    cond = [rows[key].eqNullSafe(t["_jk"]), rows[PART] == t["_jp"]]
-    return rows.join(F.broadcast(t), cond, "left").drop("_jk", "_jp")
-
-
-def running_sum(split: Split, value: str, order: str, out: str) -> DataFrame:
-    """Sum of ``value`` over the key's rows ordered at or before this row's
-    ``order`` value (RANGE frame: equal values share one total). NULL values
-    add nothing; a total over only NULLs is NULL.
-
-    Ordinary keys run one window over their rows. Heavy keys are first
-    reduced to one row per instant (key, slice, ``order`` value) by a
-    map-side combined aggregate, so even a single instant holding a huge
-    number of rows (copies, say) becomes one row; the running total is taken
-    over instants and joined back to the rows on their instant, a join that
-    adaptive execution splits when one instant is skewed.
+    instants = rows.groupBy(key, ts).agg(F.sum(value).alias("_sum")).withColumn(DAY, day_of(ts))
+    earlier = Window.partitionBy(key).orderBy(DAY).rowsBetween(Window.unboundedPreceding, -1)
+    days = instants.groupBy(key, DAY).agg(F.sum("_sum").alias("_day_sum")).select(
+        key, DAY, F.sum("_day_sum").over(earlier).alias("_carried"))
+    within = F.sum("_sum").over(Window.partitionBy(key, DAY).orderBy(ts)
+                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = join_back(instants.withColumn("_within", within), days, [key, DAY]).select(
+        key, ts, F.coalesce(F.col("_within") + F.col("_carried"), "_within", "_carried").alias(out))
+    return join_back(rows, totals, [key, ts])
+
+
+def instant_heads(rows: DataFrame, key: str, ts: str, tie: list[str]) -> DataFrame:
+    """One row per instant: ``_head``, the smallest ``tie`` there (the row that
+    comes first), and ``_prev``, the time of the key's previous instant."""
+    instants = rows.groupBy(key, ts).agg(F.min(F.struct(*tie)).alias("_head")).withColumn(DAY, day_of(ts))
+    days = instants.groupBy(key, DAY).agg(F.max(ts).alias("_last")).select(
+        key, DAY, F.lag("_last").over(Window.partitionBy(key).orderBy(DAY)).alias("_before"))
+    here = F.lag(ts).over(Window.partitionBy(key, DAY).orderBy(ts))
+    return join_back(instants.withColumn("_here", here), days, [key, DAY]).select(
+        key, ts, "_head", F.coalesce("_here", "_before").alias("_prev"))
+
+
+def members_of_dense_spans(df: DataFrame, key: str, ts: str, min_count: int, span_seconds: int) -> DataFrame:
+    """Rows that lie in some closed span of ``span_seconds`` holding at least
+    ``min_count`` rows of their key. Rows need a key and a timestamp.
+
+    A row is a member when some row at most a span earlier starts a span with
+    enough rows. What an instant depends on lies within one span of it, so
+    instants are also copied into the days they are that close to.
     """
-    key = split.key
-    rows = split.rows
-    w = Window.partitionBy(key, PART).orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ordinary = rows.where(~F.col(HEAVY)).withColumn(out, F.sum(value).over(w))
-    if not split.has_heavy:
-        return ordinary
-
-    instants = (rows.where(F.col(HEAVY)).groupBy(key, PART, order).agg(F.sum(value).alias("_isum")))
-    carried = (instants.groupBy(key, PART).agg(F.sum("_isum").alias("_slice_sum"))
-               .withColumn("_carry", F.sum("_slice_sum").over(
-                   Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
-               .select(key, PART, "_carry"))
-    wi = Window.partitionBy(key, PART).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    within = F.sum("_isum").over(wi)
-    balances = (_join_slices(instants, carried, key)
-                .withColumn("_bal", F.when(within.isNull() & F.col("_carry").isNull(), F.lit(None))
-                            .otherwise(F.coalesce(within, F.lit(0)) + F.coalesce(F.col("_carry"), F.lit(0))))
-                .select(F.col(key).alias("_k"), F.col(PART).alias("_p"), F.col(order).alias("_o"), "_bal"))
-    heavy_rows = rows.where(F.col(HEAVY))
-    cond = [heavy_rows[key].eqNullSafe(balances["_k"]), heavy_rows[PART] == balances["_p"],
-            heavy_rows[order].eqNullSafe(balances["_o"])]
-    heavy = (heavy_rows.join(balances, cond, "inner").withColumn(out, F.col("_bal"))
-             .drop("_k", "_p", "_o", "_bal"))
-    return ordinary.unionByName(heavy)
-
-
-def previous_value(split: Split, value: str, order: list[str], out: str) -> DataFrame:
-    """``value`` of the previous row of the same key in ``order`` (NULLs first),
-    NULL for the key's first row. ``order[0]`` must be the split timestamp.
-    """
-    key = split.key
-    w = Window.partitionBy(key, PART).orderBy(*order)
-    if not split.has_heavy:
-        return split.rows.withColumn(out, F.lag(value).over(w))
-    last_of_slice = (_heavy_rows(split).groupBy(key, PART)
-                     .agg(F.max_by(value, F.struct(*order)).alias("_last"))
-                     .withColumn("_before", F.lag("_last").over(Window.partitionBy(key).orderBy(PART)))
-                     .select(key, PART, "_before"))
-    rows = (split.rows.withColumn("_rn", F.row_number().over(w))
-            .withColumn("_lag", F.lag(value).over(w)))
-    joined = _join_slices(rows, last_of_slice, key)
-    return (joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_before")).otherwise(F.col("_lag")))
-            .drop("_rn", "_lag", "_before"))
-
-
-def members_of_dense_spans(df: DataFrame, key: str, ts: str, min_count: int, span_seconds: int,
-                           split_rows: int = DEFAULT_SPLIT_ROWS,
-                           max_parts: int = DEFAULT_MAX_PARTS) -> DataFrame:
-    """Rows that lie in some closed span [s, s + span_seconds] holding at least
-    ``min_count`` rows of their key. Rows need a non-NULL key and timestamp.
-
-    A span start can be taken at a row; a row at t is a member when some row
-    u in [t - span, t] starts a span with enough rows. Membership depends
-    only on a row's instant, so heavy keys are reduced to one row per
-    instant with its row count (copies collapse map-side), sliced by time
-    with slices at least two spans wide, and every instant is also copied
-    into the neighbouring slices it is within one span of, so each slice
-    sees everything its own instants depend on. Member instants are joined
-    back to their rows. Ordinary keys run the windows on their rows.
-    """
-    split = split_by_time(df, key, ts, split_rows, max_parts, min_width=2 * span_seconds,
-                          keep_slicing=True)
-    rows = split.rows
-    cols = df.columns
-
-    # Ordinary keys: windows over the rows themselves.
-    w = Window.partitionBy(key).orderBy(SEC)
-    plain = rows.where(~F.col(HEAVY))
-    plain = plain.withColumn("_start", (F.count(F.lit(1)).over(w.rangeBetween(0, span_seconds))
-                                        >= min_count).cast("int"))
-    plain = (plain.withColumn("_member", F.max("_start").over(w.rangeBetween(-span_seconds, 0)))
-             .where(F.col("_member") == 1).select(*cols))
-    if not split.has_heavy:
-        return plain
-
-    # Heavy keys: instants with counts, sliced with neighbour copies.
-    inst = (rows.where(F.col(HEAVY)).groupBy(key, SEC, "_parts", "_lo", "_span")
-            .agg(F.count(F.lit(1)).alias("_n")))
-    sec = F.col(SEC)
-    inst = (inst.withColumn("_home", slice_of(sec))
-            .withColumn(PART, F.explode(F.sequence(F.greatest(F.lit(0).cast("long"), slice_of(sec - span_seconds)),
-                                                   F.least(F.col("_parts") - 1, slice_of(sec + span_seconds))))))
-    wi = Window.partitionBy(key, PART).orderBy(SEC)
-    inst = inst.withColumn("_start", (F.sum("_n").over(wi.rangeBetween(0, span_seconds)) >= min_count)
-                           .cast("int"))
-    inst = inst.withColumn("_member", F.max("_start").over(wi.rangeBetween(-span_seconds, 0)))
-    member_instants = (inst.where((F.col(PART) == F.col("_home")) & (F.col("_member") == 1))
-                       .select(F.col(key).alias("_k"), F.col(SEC).alias("_s")))
-    heavy_rows = rows.where(F.col(HEAVY))
-    cond = [heavy_rows[key] == member_instants["_k"], heavy_rows[SEC] == member_instants["_s"]]
-    heavy = heavy_rows.join(member_instants, cond, "left_semi").select(*cols)
-    return plain.unionByName(heavy)
-
-
-# Quantile points used to cut a heavy group of a ranking into value slices.
-RANK_GRID = 256
-
-
-def rank_desc(df: DataFrame, key: str, value: str, out: str,
-              split_rows: int = DEFAULT_SPLIT_ROWS, max_parts: int = DEFAULT_MAX_PARTS) -> DataFrame:
-    """``1 + number of rows of the same key with a larger value`` (SQL RANK
-    over ``value`` descending: ties share a rank and leave gaps).
-
-    A group larger than the threshold is cut at approximate quantiles of
-    ``value`` into at most ``RANK_GRID`` slices; equal values always share a
-    slice, and each slice adds the row count of the slices above it. The
-    threshold is at least ``n * RANK_GRID / max_parts``, so the broadcast
-    cut-point table holds at most ``max_parts`` values.
-    """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n")).scalar()
-    threshold = F.greatest(F.lit(split_rows), F.ceil(total * RANK_GRID / F.lit(max_parts)))
-    heavy = counts.where(F.col("_n") > threshold).select(F.col(key).alias("_hkey"))
-    fractions = F.array(*[F.lit(i / RANK_GRID) for i in range(1, RANK_GRID)])
-    cuts = (df.join(F.broadcast(heavy), df[key].eqNullSafe(heavy["_hkey"]), "left_semi")
-            .groupBy(key).agg(F.array_distinct(F.percentile_approx(value, fractions, 10_000)).alias("_cuts"))
-            .withColumnRenamed(key, "_hkey"))
-    tagged = (df.join(F.broadcast(cuts), df[key].eqNullSafe(cuts["_hkey"]), "left")
-              .withColumn(PART, F.when(F.col("_cuts").isNull(), F.lit(0))
-                          .when(F.col(value).isNull(), F.lit(RANK_GRID + 1))
-                          .otherwise(F.size(F.filter("_cuts", lambda c: c < F.col(value)))))
-              .drop("_hkey", "_cuts"))
-    above = (tagged.join(F.broadcast(heavy), tagged[key].eqNullSafe(heavy["_hkey"]), "left_semi")
-             .groupBy(key, PART).agg(F.count(F.lit(1)).alias("_cnt"))
-             .withColumn("_above", F.sum("_cnt").over(
-                 Window.partitionBy(key).orderBy(F.desc(PART))
-                 .rowsBetween(Window.unboundedPreceding, -1)))
-             .select(key, PART, "_above"))
-    w = Window.partitionBy(key, PART).orderBy(F.desc(value))
-    return (_join_slices(tagged, above, key)
-            .withColumn(out, (F.rank().over(w) + F.coalesce(F.col("_above"), F.lit(0))).cast("int"))
-            .drop(PART, "_above"))
-
-
-def row_numbers(split: Split, order: list[str], out: str) -> DataFrame:
-    """Position 1..n of each row within its key in ``order`` (NULLs first);
-    ``order[0]`` must be the split timestamp. Each slice adds the row count
-    of the slices before it."""
-    key = split.key
-    if not split.has_heavy:
-        w = Window.partitionBy(key, PART).orderBy(*order)
-        return split.rows.withColumn(out, F.row_number().over(w).cast("long"))
-    carried = (_heavy_rows(split).groupBy(key, PART).agg(F.count(F.lit(1)).alias("_cnt"))
-               .withColumn("_before", F.sum("_cnt").over(
-                   Window.partitionBy(key).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)))
-               .select(key, PART, "_before"))
-    w = Window.partitionBy(key, PART).orderBy(*order)
-    return (_join_slices(split.rows, carried, key)
-            .withColumn(out, (F.row_number().over(w) + F.coalesce(F.col("_before"), F.lit(0))).cast("long"))
-            .drop("_before"))
+    sec = F.col("_sec")
+    instants = df.withColumn("_sec", epoch_seconds(ts)).groupBy(key, "_sec").agg(F.count(F.lit(1)).alias("_n"))
+
+    def day(at: Column) -> Column:
+        return F.floor(at / DAY_SECONDS).cast("long")
+
+    near = instants.withColumn(DAY, F.explode(F.sequence(day(sec - span_seconds), day(sec + span_seconds))))
+    w = Window.partitionBy(key, DAY).orderBy("_sec")
+    near = near.withColumn("_start", (F.sum("_n").over(w.rangeBetween(0, span_seconds)) >= min_count).cast("int")) \
+        .withColumn("_member", F.max("_start").over(w.rangeBetween(-span_seconds, 0)))
+    members = near.where((F.col(DAY) == day(sec)) & (F.col("_member") == 1)).select(key, "_sec")
+    return df.withColumn("_sec", epoch_seconds(ts)).join(members, [key, "_sec"], "left_semi").select(*df.columns)
+
+
+def in_ranges(df: DataFrame, order: list[Column]) -> DataFrame:
+    """The rows written in ranges of ``order``, each row with the number of its range."""
+    return write_table(df.sparkSession, df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()), "ranges")
+
+
+def row_numbers(df: DataFrame, order: list[str], out: str) -> DataFrame:
+    """Dense numbers 1..n in ``order`` (NULLs first). Rows equal in the whole
+    order lie in one range, so ``order`` should tell rows apart."""
+    rows = in_ranges(df, [F.col(c).asc_nulls_first() for c in order])
+    before = Window.partitionBy(F.lit(0)).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = rows.groupBy("_range").count().select(
+        "_range", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
+    number = F.row_number().over(Window.partitionBy("_range").orderBy(*[F.col(c).asc_nulls_first() for c in order]))
+    return rows.withColumn("_number", number).join(ranges, "_range") \
+        .withColumn(out, (F.col("_number") + F.col("_before")).cast("long")).drop("_range", "_number", "_before")
+
+
+def rank_desc(df: DataFrame, key: str, value: str, out: str) -> DataFrame:
+    """``1 + number of rows of the same key with a larger value``: ties share a
+    rank and leave gaps. Only distinct values are ordered, each with its count."""
+    values = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    values = in_ranges(values, [F.col(key).asc_nulls_first(), F.col(value).desc_nulls_last()])
+    larger = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = values.groupBy(key, "_range").agg(F.sum("_n").alias("_sum")).select(
+        key, "_range", F.coalesce(F.sum("_sum").over(larger), F.lit(0)).alias("_before"))
+    here = Window.partitionBy(key, "_range").orderBy(F.col(value).desc_nulls_last()) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranks = join_back(values.withColumn("_here", F.coalesce(F.sum("_n").over(here), F.lit(0))), ranges, [key, "_range"]) \
+        .select(key, value, (F.col("_before") + F.col("_here") + 1).cast("int").alias(out))
+    return join_back(df, ranks, [key, value])
 
 
 # Largest number of copies generated from one row by a single task.
@@ -297,14 +135,3 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFra
     spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count][:2])
     return (spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_take").cast("int"))))
             .drop("_chunk", "_take", "_one", count))
-
-
-def instant_heads(split: Split, rows: DataFrame, ts: str, tie: list[str]) -> DataFrame:
-    """For heavy keys: one row per instant (key, slice, ``ts``) of ``rows``,
-    with ``_head``, the smallest ``tie`` struct at that instant (the row that
-    comes first), and ``_prev``, the ``ts`` of the key's previous instant
-    (NULL for the first; undated instants come first)."""
-    key = split.key
-    inst = (rows.where(F.col(HEAVY)).groupBy(key, PART, ts)
-            .agg(F.min(F.struct(*tie)).alias("_head")))
-    return previous_value(Split(inst, split.heavy, key), ts, [ts], "_prev")

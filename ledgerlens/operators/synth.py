@@ -3,7 +3,7 @@
 Every random draw is a hash of (seed, stream name, row key) turned into a
 uniform number, so the same parameters give the same rows however the data
 is partitioned, and nothing is drawn on the Spark driver. Dense ids are numbered
-in slices (``split.row_numbers``) instead of a global window.
+in ranges (``split.row_numbers``) instead of a global window.
 
 The generators follow the distributions of the bank's test data:
 customers with region-dependent incomes, one to three accounts per customer,
@@ -35,6 +35,9 @@ HOUR_WEIGHTS = [1, 1, 1, 1, 1, 2, 4, 6, 8, 9, 9, 9, 9, 9, 9, 9, 9, 8, 7, 6, 5, 3
 # Transaction types and their weights (percent).
 TYPE_WEIGHTS = [("purchase", 55), ("transfer", 10), ("withdrawal", 10), ("payment", 15), ("deposit", 10)]
 
+# Yearly income assumed where the owner's is not known: the mean of the generated incomes.
+UNKNOWN_INCOME = 60_000.0
+
 # Name parts for invented customer names.
 FIRST_NAMES = ["Alva", "Bren", "Cato", "Dara", "Elio", "Fenna", "Galen", "Hale", "Ines", "Joren",
                "Kaia", "Lio", "Mira", "Nils", "Oona", "Pell", "Quin", "Rhea", "Sten", "Tova"]
@@ -69,14 +72,6 @@ def _pick(u: Column, values: list) -> Column:
     return F.element_at(F.array(*[F.lit(v) for v in values]), (u * len(values)).cast("int") + 1)
 
 
-def _dense_numbers(df: DataFrame, position: str, order: list[str], out: str,
-                   split_rows: int, max_parts: int) -> DataFrame:
-    """Number rows 1..n in ``order`` (``order[0]`` integral) without a global window."""
-    tagged = df.withColumn("_all", F.lit(0))
-    split = S.split_by_time(tagged, "_all", position, split_rows, max_parts, numeric=True)
-    return S.row_numbers(split, order, out).drop("_all", S.PART, S.SEC, S.HEAVY)
-
-
 # --------------------------------------------------------------------------- customers
 
 def generate_customers(spark: SparkSession, n: int = 1500, seed: int = 42) -> DataFrame:
@@ -101,8 +96,7 @@ def generate_customers(spark: SparkSession, n: int = 1500, seed: int = 42) -> Da
 
 # --------------------------------------------------------------------------- accounts
 
-def generate_accounts(customers: DataFrame, seed: int = 42, p_savings: float = 0.70, p_credit: float = 0.45,
-                      split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def generate_accounts(customers: DataFrame, seed: int = 42, p_savings: float = 0.70, p_credit: float = 0.45) -> DataFrame:
     """A checking account for every customer, a savings account with
     probability ``p_savings`` and a credit account with ``p_credit``.
 
@@ -116,7 +110,7 @@ def generate_accounts(customers: DataFrame, seed: int = 42, p_savings: float = 0
         F.when(uniform(seed, "savings", "customer_id") < p_savings, F.lit(2)),
         F.when(uniform(seed, "credit", "customer_id") < p_credit, F.lit(3))), lambda x: x.isNotNull())
     rows = c.withColumn("slot", F.explode(slots))
-    numbered = _dense_numbers(rows, "customer_id", ["customer_id", "slot"], "account_id", split_rows, max_parts)
+    numbered = S.row_numbers(rows, ["customer_id", "slot"], "account_id")
     start = F.coalesce(F.col("signup_date"), F.lit(dt.date(2018, 1, 1)))
     days = F.greatest(F.datediff(F.lit(dt.date(2024, 6, 1)), start), F.lit(0))
     opened = F.date_add(start, (uniform(seed, "opened", "customer_id", "slot") * (days + 1)).cast("int"))
@@ -148,23 +142,22 @@ def _at(day: Column, seconds: Column) -> Column:
 
 
 def transaction_draws(accounts: DataFrame, customers: DataFrame, n: int, seed: int,
-                      anomaly_rate: float = 0.025, split_rows: int = S.DEFAULT_SPLIT_ROWS,
-                      max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+                      anomaly_rate: float = 0.025) -> DataFrame:
     """``n`` draws, each with its kind (0 ordinary, 1 oversized purchase,
     2 odd-hour purchase, 3 burst), expanded to one row per burst member, on
-    an account picked uniformly among accounts whose owner has an income.
+    an account picked uniformly. Owners that are unknown or have no income
+    spend like one with ``UNKNOWN_INCOME``.
 
     A draw is an anomaly with probability ``anomaly_rate``; the three kinds
     take disjoint thirds of that probability, so at most one applies.
     """
     spark = accounts.sparkSession
     owners = (accounts.select("account_id", "customer_id")
-              .join(customers.select("customer_id", "income").where(F.col("income").isNotNull()), "customer_id")
-              .select("account_id", F.col("income").cast("double").alias("income")))
+              .join(customers.select("customer_id", "income"), "customer_id", "left")
+              .select("account_id", F.coalesce(F.col("income").cast("double"), F.lit(UNKNOWN_INCOME)).alias("income")))
     # The numbered owners are written to the shared folder: the draws join
     # them, and the written copy keeps that plan from being re-derived.
-    owners = write_table(spark, _dense_numbers(owners, "account_id", ["account_id"], "_idx", split_rows,
-                                               max_parts), "generator_owners")
+    owners = write_table(spark, S.row_numbers(owners, ["account_id"], "_idx"), "generator_owners")
     n_accounts = owners.agg(F.count(F.lit(1))).scalar()
     draws = spark.range(1, n + 1).withColumnRenamed("id", "draw")
     u_kind = uniform(seed, "anomaly", "draw")
@@ -179,19 +172,18 @@ def transaction_draws(accounts: DataFrame, customers: DataFrame, n: int, seed: i
 
 
 def generate_transactions(accounts: DataFrame, customers: DataFrame, n: int = 55000, seed: int = 42,
-                          anomaly_rate: float = 0.025, split_rows: int = S.DEFAULT_SPLIT_ROWS,
-                          max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+                          anomaly_rate: float = 0.025) -> DataFrame:
     """Exactly ``n`` transactions with ids 1..n over 2024-2025.
 
-    Each draw picks an account uniformly (among accounts whose owner has an
-    income) and a type by weight; amounts scale with the owner's income
+    Each draw picks an account uniformly and a type by weight; amounts scale
+    with the owner's income
     (deposit +U(500, 1.1 I / 12), payment +U(50, I / 24), others
     -U(5, 150) x I / 60000). Hours follow ``HOUR_WEIGHTS``. A draw becomes
     an anomaly with probability ``anomaly_rate`` (see ``plant_anomalies``);
     bursts add rows, and the total is cut back to ``n``.
     """
-    draws = transaction_draws(accounts, customers, n, seed, anomaly_rate, split_rows, max_parts)
-    return plant_anomalies(draws, seed, n, split_rows, max_parts)
+    draws = transaction_draws(accounts, customers, n, seed, anomaly_rate)
+    return plant_anomalies(draws, seed, n)
 
 
 def typed_draws(draws: DataFrame, seed: int) -> DataFrame:
@@ -239,13 +231,12 @@ def typed_draws(draws: DataFrame, seed: int) -> DataFrame:
                         F.when(kind == 0, ttype).otherwise("purchase").alias("transaction_type"))
 
 
-def plant_anomalies(draws: DataFrame, seed: int, n: int, split_rows: int = S.DEFAULT_SPLIT_ROWS,
-                    max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def plant_anomalies(draws: DataFrame, seed: int, n: int) -> DataFrame:
     """Turn draws (see ``transaction_draws``) into transactions with the
     anomalies planted, numbered 1..n in (draw, row) order; the last burst is
     cut if it would pass ``n``."""
     typed = typed_draws(draws, seed)
-    numbered = _dense_numbers(typed, "draw", ["draw", "sub"], "transaction_id", split_rows, max_parts)
+    numbered = S.row_numbers(typed, ["draw", "sub"], "transaction_id")
     return (numbered.where(F.col("transaction_id") <= n)
             .select(F.col("transaction_id").cast("long"), "account_id", "transaction_date", "amount",
                     "merchant_category", "transaction_type"))
@@ -253,8 +244,7 @@ def plant_anomalies(draws: DataFrame, seed: int, n: int, split_rows: int = S.DEF
 
 # --------------------------------------------------------------------------- loans
 
-def generate_loans(customers: DataFrame, n: int = 350, seed: int = 42,
-                   split_rows: int = S.DEFAULT_SPLIT_ROWS, max_parts: int = S.DEFAULT_MAX_PARTS) -> DataFrame:
+def generate_loans(customers: DataFrame, n: int = 350, seed: int = 42) -> DataFrame:
     """Loans 1..n for ``n`` distinct customers (all if fewer), those lowest
     by a seeded hash. Amount U(2000, 40000), rate U(4.5, 18.0), issued
     2023-01-01 to 2025-06-01, due after 360 x U{1..5} days. Defaulted with
@@ -263,13 +253,12 @@ def generate_loans(customers: DataFrame, n: int = 350, seed: int = 42,
     current."""
     c = customers.select("customer_id", "income").withColumn(
         "_h", F.xxhash64(F.lit(seed), F.lit("loan_pick"), F.col("customer_id")).bitwiseAND(F.lit(MASK52)))
-    picked = _dense_numbers(c, "_h", ["_h", "customer_id"], "loan_id", split_rows, max_parts).where(
-        F.col("loan_id") <= n)
+    picked = S.row_numbers(c.orderBy("_h", "customer_id").limit(n), ["_h", "customer_id"], "loan_id")
     def u(stream: str) -> Column:
         return uniform(seed, stream, "loan_id")
 
     rate = F.round(_between(u("rate"), 4.5, 18.0), 2)
-    issue = F.date_add(F.lit(dt.date(2023, 1, 1)), (u("issue") * 882).cast("int"))
+    issue = F.date_add(F.lit(dt.date(2023, 1, 1)), (u("issue") * 883).cast("int"))
     due = F.date_add(issue, ((u("term") * 5).cast("int") + 1) * 360)
     p_default = F.least(F.lit(0.35), F.lit(0.05) * F.greatest(F.lit(0.5), F.lit(1.5) - F.col("income") / 80000.0)
                         + F.lit(0.004) * rate)

@@ -17,4 +17,4 @@ def write_table(spark: SparkSession, df: DataFrame, name: str, path: str | None
     the shared folder) and read it back. An existing folder is an error."""
     target = path or job_dir(spark, name)
     df.write.mode("error").parquet(target)
-    return spark.read.parquet(target)
+    return spark.read.schema(df.schema).parquet(target)

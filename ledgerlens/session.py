@@ -8,7 +8,7 @@ skew handling, Arrow transfer) and keeps the web UI off.
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -21,10 +21,10 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    parts = shuffle_partitions or int(os.environ.get("LEDGERLENS_SHUFFLE_PARTITIONS", "8"))
+    if shuffle_partitions:  # else what the cluster or spark-submit sets holds
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        builder.config("spark.sql.shuffle.partitions", str(parts))
-        .config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -41,9 +41,9 @@ def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder for written tables and checkpoints.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-    every executor can reach. Only when the session names none (a local run
-    or a test) is a private folder created and registered as the checkpoint
-    folder, so that later calls in the same session agree on it.
+    every executor can reach. A local session that names none (a test, say)
+    gets a private folder, registered as the checkpoint folder, so that later
+    calls in the same session agree on it. On a cluster that is an error.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
@@ -53,6 +53,8 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         # setCheckpointDir appends a unique child folder; use its parent.
         return current.rstrip("/").rsplit("/", 1)[0]
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-")
     sc.setCheckpointDir(local)
     return local
@@ -61,3 +63,10 @@ def shared_dir(spark: SparkSession) -> str:
 def job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, name: str, source: str) -> str:
+    """The folder in which one job keeps its state for one source folder. It is
+    the same on every run, so a job that was stopped goes on where it was."""
+    key = hashlib.sha256(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/state/{name}/{key}"

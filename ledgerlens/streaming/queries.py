@@ -29,7 +29,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import fraud, reports, versions
-from ledgerlens.operators.joins import join_reduced
 from ledgerlens.sources.tables import TXNS
 from ledgerlens.streaming import changelog as L
 
@@ -125,7 +124,7 @@ def _recompute_stream(spark: SparkSession, source: str, root: str,
         L.write_batch(touched, root, "touched", batch_id)
         history = L.read_log(spark, root, "history", upto=batch_id).drop("batch_id")
         cond = history["account_id"].eqNullSafe(touched["account_id"])
-        affected = join_reduced(history, touched, cond, "left_semi")
+        affected = history.join(touched, cond, "left_semi")
         L.write_batch(compute(affected), root, "results", batch_id)
 
     _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
@@ -180,7 +179,7 @@ def stream_rapid_fire_flags(spark: SparkSession, source: str, root: str, **kw) -
         L.write_batch(cuts, root, "touched", batch_id)
         history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
         c = cuts.withColumnRenamed("account_id", "_acc")
-        mine = join_reduced(history, c, history["account_id"].eqNullSafe(c["_acc"]), "inner").drop("_acc")
+        mine = history.join(c, history["account_id"].eqNullSafe(c["_acc"])).drop("_acc")
         after = F.col("cut").isNull() | (F.col("transaction_date") >= F.col("cut"))
         context = mine.where(after).drop("cut")
         sentinels = (mine.where(~after & F.col("transaction_date").isNotNull())
@@ -214,7 +213,7 @@ def stream_burst_clusters(spark: SparkSession, source: str, root: str, span_minu
             F.timestamp_add("SECOND", F.lit(-span), F.min("transaction_date")).alias("cut"))
         L.write_batch(cuts, root, "touched", batch_id)
         history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
-        mine = join_reduced(history, cuts, "account_id", "inner")
+        mine = history.join(cuts, "account_id")
         context = mine.where(F.col("transaction_date") >= F.timestamp_add("SECOND", F.lit(-span), F.col("cut")))
         members = (fraud.burst_clusters(context.drop("cut"), minutes=span_minutes)
                    .join(cuts, "account_id")

@@ -34,7 +34,7 @@ def test_sliced_equals_plain(spark, sf001, name):
     txns = bank_tables(spark, sf001).txns
     fn = getattr(FR, name)
     kw = {"sort": False} if name in ("rapid_fire_debits", "amount_outliers") else {}
-    sliced = fn(txns, split_rows=40, max_parts=5000, **kw)
+    sliced = fn(txns, **kw)
     sql = getattr(FR, name.upper() + "_SQL")
     assert_same_rows(sliced, sf001, sql)
 
@@ -91,7 +91,7 @@ def test_rapid_fire_truncates_minutes(spark):
             (4, 1, t0 + dt.timedelta(minutes=31, seconds=59), Decimal("-5.00"), "x", "purchase")]
     for split_rows in (1, 1000):
         got = [(r.transaction_id, r.minutes_since_last)
-               for r in FR.rapid_fire_debits(_tx(spark, rows), split_rows=split_rows).collect()]
+               for r in FR.rapid_fire_debits(_tx(spark, rows)).collect()]
         assert got == [(2, 15)]
 
 
@@ -102,7 +102,7 @@ def test_burst_clusters_example(spark):
     rows += [(10 + i, 2, t0 + dt.timedelta(seconds=s), Decimal("-1.00"), "x", "purchase")
              for i, s in enumerate([0, 600, 1200])]
     for split_rows in (1, 1000):
-        got = sorted(r.transaction_id for r in FR.burst_clusters(_tx(spark, rows), split_rows=split_rows).collect())
+        got = sorted(r.transaction_id for r in FR.burst_clusters(_tx(spark, rows)).collect())
         assert got == [0, 1, 2]
 
 
@@ -138,9 +138,9 @@ def test_hot_instant_copies_sliced_equals_plain(spark):
     df = _tx(spark, rows)
     for fn, kw in ((FR.rapid_fire_debits, {"sort": False}), (FR.fraud_flags, {}),
                    (FR.fraud_flags, {"debits_only": True})):
-        plain = rows_of([tuple(r) for r in fn(df, split_rows=10**9, **kw).collect()])
-        sliced = rows_of([tuple(r) for r in fn(df, split_rows=8, max_parts=1000, **kw).collect()])
+        plain = rows_of([tuple(r) for r in fn(df, **kw).collect()])
+        sliced = rows_of([tuple(r) for r in fn(df, **kw).collect()])
         assert plain == sliced
-    gaps = [r.minutes_since_last for r in FR.rapid_fire_debits(df, split_rows=8, max_parts=1000).collect()
+    gaps = [r.minutes_since_last for r in FR.rapid_fire_debits(df).collect()
             if r.transaction_date == t0]
     assert sorted(gaps) == [0] * 159 + [3]
