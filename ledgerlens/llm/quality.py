@@ -26,6 +26,8 @@ BANDS = 8
 EPOCHS = 12
 BATCH = 64
 RATE = 0.1
+#: Words whose bucket a process remembers.
+REMEMBERED = 300_000
 #: A text is good enough from this score on.
 KEEP = 0.3
 
@@ -36,7 +38,7 @@ _BUCKETS: dict[bytes, int] = {}
 def bucket(word: bytes) -> int:
     found = _BUCKETS.get(word)
     if found is None:
-        if len(_BUCKETS) > 1_000_000:
+        if len(_BUCKETS) > REMEMBERED:
             _BUCKETS.clear()
         found = _BUCKETS[word] = xxhash.xxh32_intdigest(word) % BUCKETS
     return found
@@ -118,6 +120,7 @@ def fit(texts: list[bytes], good: np.ndarray, seed: int = 7) -> FactorisationMac
             seen_v[touched] += total[:, 1:] ** 2
             model.weights[touched] -= RATE * total[:, 0] / np.sqrt(seen_w[touched])
             model.vectors[touched] -= RATE / 4 * total[:, 1:] / np.sqrt(seen_v[touched])
+    _BUCKETS.clear()
     return model
 
 

@@ -31,7 +31,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, most: int, t
     dealt = F.pmod(F.xxhash64(F.lit("sample"), "_id"), F.lit(1 << 30)) < F.lit(int(share * (1 << 30)))
     rows = docs.join(F.broadcast(known.where(dealt)), F.col(doc_id) == F.col("_id")) \
         .select("_id", utf8(text).alias("_text"), "_label").toArrow().sort_by([("_id", "ascending")])
-    return rows.column("_text").to_pylist(), rows.column("_label").to_numpy().astype(np.float64)
+    texts, known = rows.column("_text"), rows.column("_label").to_numpy().astype(np.float64)
+    del rows
+    return texts.to_pylist(), known
 
 
 def score_table(docs: DataFrame, score: Callable[[list[bytes]], np.ndarray], doc_id: str = "doc_id",

@@ -14,7 +14,6 @@ far more often than chance allows; the other words are labelled clean.
 from __future__ import annotations
 
 import math
-from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -28,13 +27,16 @@ from ledgerlens.llm.scoring import keep_rows, labelled_sample, score_table, sigm
 from ledgerlens.llm.texts import map_texts
 
 #: Most labelled rows that the model is fitted on.
-SAMPLE = 24_000
+SAMPLE = 12_000
 BUCKETS = 1 << 18
 #: Lengths in bytes of the beginnings that are features of a word.
 BEGINNINGS = (4, 5, 6, 7)
 #: Words are tagged in chains of this length, the last of a text shorter.
 CHAIN = 64
 STEPS = 60
+#: Counters for features while toxic ones are sought, and words whose score a worker remembers.
+COUNTERS = 1 << 24
+REMEMBERED = 300_000
 #: A document is toxic from this score on.
 REJECT = 0.3
 MARKS = bytes(range(33, 48)) + bytes(range(58, 65)) + bytes(range(91, 97)) + bytes(range(123, 127))
@@ -73,7 +75,7 @@ class ConditionalRandomField:
     def word_score(self, word: bytes) -> float:
         score = self.known.get(word)
         if score is None:
-            if len(self.known) > 1_000_000:
+            if len(self.known) > REMEMBERED:
                 self.known.clear()
             score = self.known[word] = float(self.weights[buckets(word)].sum()) + self.start
         return score
@@ -133,25 +135,34 @@ class ConditionalRandomField:
         return self.__dict__ | {"known": {}}
 
 
-def toxic_features(texts: list[bytes], toxic: np.ndarray) -> set[bytes]:
+def counters(words) -> np.ndarray:
+    """The counters of the features of some words, each once."""
+    return np.array(list({xxhash.xxh32_intdigest(f) % COUNTERS for w in words for f in word_features(w)}), np.int64)
+
+
+def toxic_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """Features met in toxic documents so much more often than in all that chance is ruled out.
 
     Copies would count one choice of words many times, so of texts whose words
-    share the smallest hash, as most near copies do, one counts.
+    share the smallest hash, as most near copies do, one counts. Returns a flag
+    for each counter.
     """
-    inside, everywhere, met = Counter(), Counter(), set()
+    inside, everywhere, met = np.zeros(COUNTERS, np.int32), np.zeros(COUNTERS, np.int32), set()
     for text, label in zip(texts, toxic):
         words = set(text.split())
         lowest = min(map(xxhash.xxh64_intdigest, words), default=0)
         if lowest in met:
             continue
         met.add(lowest)
-        found = {f for w in words for f in word_features(w)}
-        everywhere.update(found)
+        found = counters(words)
+        everywhere[found] += 1
         if label:
-            inside.update(found)
-    share, doubt = max(toxic.mean(), 1e-9) if len(toxic) else 1.0, math.log(len(everywhere) + 1) + 2
-    return {f for f, n in inside.items() if n > everywhere[f] / 2 and n * math.log(n / everywhere[f] / share) > doubt}
+            inside[found] += 1
+    flags, doubt = 2 * inside > everywhere, math.log(np.count_nonzero(everywhere) + 1) + 2
+    likely = np.flatnonzero(flags)
+    n = inside[likely]
+    flags[likely] = n * np.log(n / everywhere[likely] / toxic.mean()) > doubt
+    return flags
 
 
 def fit(texts: list[bytes], toxic: np.ndarray) -> ConditionalRandomField:
@@ -171,7 +182,8 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ConditionalRandomField:
     ids = np.array([kinds.setdefault(w, len(kinds)) for w in words])
     features = [buckets(w) for w in kinds]
     owner, flat = np.repeat(np.arange(len(kinds)), list(map(len, features))), np.array([b for f in features for b in f])
-    bad = np.array([any(f in marked for f in word_features(w)) for w in kinds])
+    bad = np.array([marked[counters([w])].any() for w in kinds])
+    del words, features, kinds
     labels = bad[ids] & (np.repeat(toxic[chosen], counts) == 1)
     table, at = chains(np.zeros(len(ids)), counts)
     truth = np.zeros(table.size)
@@ -185,11 +197,11 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ConditionalRandomField:
     real = spot >= 0
     seen, seen_steps = np.full(BUCKETS, 1e-6), np.full((2, 2), 1e-6)
     for _ in range(STEPS):
-        scores = np.bincount(owner, model.weights[flat], len(kinds)) + model.start
+        scores = np.bincount(owner, model.weights[flat], len(bad)) + model.start
         table = np.where(real, scores[spot], -50.0)
         forward, backward, total = model.passes(table)
         here = np.exp(np.minimum(0, forward[:, 1] + backward[:, 1] - total)).T
-        slope = np.bincount(spot[real], (here - truth)[real], len(kinds))
+        slope = np.bincount(spot[real], (here - truth)[real], len(bad))
         step = np.bincount(flat, slope[owner], BUCKETS) + 0.01 * model.weights
         seen += step ** 2
         model.weights -= 1.0 * step / np.sqrt(seen)
@@ -201,8 +213,8 @@ def fit(texts: list[bytes], toxic: np.ndarray) -> ConditionalRandomField:
             pair[a, b] = ((np.exp(np.minimum(0, odds)).T - is_pair) * real[:, 1:]).sum()
         seen_steps += pair ** 2
         model.steps = np.clip(model.steps - 0.3 * pair / np.sqrt(seen_steps), -5, 5)
-    model.known.clear()
     calibrate(model, texts, toxic)
+    model.known.clear()
     return model
 
 
