@@ -16,7 +16,7 @@ import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
 
-from ledgerlens.llm.scoring import keep_rows, labelled_sample, score_table, sigmoid
+from ledgerlens.llm.scoring import fit_on_sample, keep_rows, score_table, sigmoid
 
 #: Most labelled rows that the model is fitted on.
 SAMPLE = 8_000
@@ -126,7 +126,7 @@ def fit(texts: list[bytes], good: np.ndarray, seed: int = 7) -> FactorisationMac
 
 def train(docs: DataFrame, labels: DataFrame, rows: Column | None = None, label: str = "quality",
           sample: int = SAMPLE) -> FactorisationMachine:
-    return fit(*labelled_sample(docs, labels, label, sample, rows))
+    return fit_on_sample(docs, labels, label, sample, fit, rows)
 
 
 def shared_score(docs: DataFrame, model):

@@ -13,7 +13,6 @@ far more often than chance allows; the other words are labelled clean.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -23,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.quality import shared_score
-from ledgerlens.llm.scoring import keep_rows, labelled_sample, score_table, sigmoid
-from ledgerlens.llm.texts import map_texts
+from ledgerlens.llm.scoring import fit_on_sample, keep_rows, score_table, sigmoid
+from ledgerlens.llm.texts import map_texts, shingle_hashes
 
 #: Most labelled rows that the model is fitted on.
 SAMPLE = 12_000
@@ -143,22 +142,21 @@ def counters(words) -> np.ndarray:
 def toxic_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     """Features met in toxic documents so much more often than in all that chance is ruled out.
 
-    Copies would count one choice of words many times, so of texts whose words
-    share the smallest hash, as most near copies do, one counts. Returns a flag
+    Copies would count one choice of words many times, so of texts whose
+    shingles share the smallest hash, as near copies do, one counts. Returns a flag
     for each counter.
     """
     inside, everywhere, met = np.zeros(COUNTERS, np.int32), np.zeros(COUNTERS, np.int32), set()
     for text, label in zip(texts, toxic):
-        words = set(text.split())
-        lowest = min(map(xxhash.xxh64_intdigest, words), default=0)
+        lowest = min(shingle_hashes(text, 3), default=0)
         if lowest in met:
             continue
         met.add(lowest)
-        found = counters(words)
+        found = counters(set(text.split()))
         everywhere[found] += 1
         if label:
             inside[found] += 1
-    flags, doubt = 2 * inside > everywhere, math.log(np.count_nonzero(everywhere) + 1) + 2
+    flags, doubt = 2 * inside > everywhere, np.log(np.count_nonzero(everywhere) + 1) + 2
     likely = np.flatnonzero(flags)
     n = inside[likely]
     flags[likely] = n * np.log(n / everywhere[likely] / toxic.mean()) > doubt
@@ -231,7 +229,7 @@ def calibrate(model: ConditionalRandomField, texts: list[bytes], toxic: np.ndarr
 
 def train(docs: DataFrame, labels: DataFrame, rows: Column | None = None, label: str = "toxic",
           sample: int = SAMPLE) -> ConditionalRandomField:
-    return fit(*labelled_sample(docs, labels, label, sample, rows))
+    return fit_on_sample(docs, labels, label, sample, fit, rows)
 
 
 def score_toxicity(docs: DataFrame, model: ConditionalRandomField) -> DataFrame:
