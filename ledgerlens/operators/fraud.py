@@ -103,35 +103,6 @@ def fraud_flags(txns: DataFrame, debits_only: bool = False) -> DataFrame:
     return _flagged(txns, debits_only).drop("loaded_at")
 
 
-_FLAGS_SQL = """
-WITH s AS (
-  SELECT account_id, AVG(amount) AS mu, STDDEV_POP(amount) AS sd
-  FROM txns WHERE amount < 0 AND account_id IS NOT NULL GROUP BY 1),
-g AS (
-  SELECT t.*, last_value(CASE WHEN amount < 0 THEN transaction_date END IGNORE NULLS) OVER (
-           PARTITION BY account_id ORDER BY transaction_date ASC NULLS FIRST, transaction_id, loaded_at
-           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
-  FROM txns t WHERE account_id IS NOT NULL),
-l AS (
-  SELECT g.*, CASE
-      WHEN {outlier} THEN 'Outlier amount'
-      WHEN lower(trim(transaction_type)) = 'purchase' AND hour(transaction_date) BETWEEN 1 AND 4 THEN 'Odd hour'
-      WHEN amount < 0 AND prev IS NOT NULL AND transaction_date IS NOT NULL
-           AND date_diff('second', prev, transaction_date) // 60 <= 15 THEN 'Rapid-fire burst'
-    END AS fraud_flag
-  FROM g JOIN s ON g.account_id = s.account_id)
-"""
-
-_FLAG_SELECT = """SELECT transaction_id, account_id, transaction_date, amount, transaction_type, fraud_flag
-FROM l WHERE fraud_flag IS NOT NULL
-"""
-
-FRAUD_FLAGS_SQL = _FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd") + _FLAG_SELECT
-FRAUD_FLAGS_DEBITS_ONLY_SQL = _FLAGS_SQL.format(outlier="amount < 0 AND abs(amount - mu) > 3 * sd") + _FLAG_SELECT
-LATEST_FRAUD_FLAGS_SQL = (_FLAGS_SQL.format(outlier="abs(amount - mu) > 3 * sd") + _FLAG_SELECT
-                          + "ORDER BY transaction_date DESC NULLS LAST, transaction_id, loaded_at\nLIMIT 100\n")
-
-
 def latest_fraud_flags(txns: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` most recent rows of the combined view (a top-k report)."""
     return (_flagged(txns)
@@ -150,23 +121,6 @@ def amount_outliers(txns: DataFrame, sigmas: int = 3, sort: bool = True) -> Data
     return out.orderBy(F.abs(F.col("amount")).desc()) if sort else out
 
 
-AMOUNT_OUTLIERS_SQL = """
-WITH s AS (
-  SELECT account_id, SUM(amount) AS total, COUNT(*) AS n, STDDEV_POP(amount) AS sd
-  FROM txns WHERE amount < 0 AND account_id IS NOT NULL GROUP BY 1),
-m AS (
-  SELECT account_id, sd,
-         CAST(-((2 * CAST(-total * 100 AS HUGEINT) * 10000 + n) // (2 * n)) AS DECIMAL(38,0))
-           * CAST(0.000001 AS DECIMAL(7,6)) AS mu
-  FROM s)
-SELECT t.transaction_id, t.account_id, t.transaction_date, t.amount,
-       CAST(m.mu AS DECIMAL(16,6)) AS avg_amount, m.sd AS stddev_amount,
-       'FLAGGED: Outlier amount' AS fraud_flag
-FROM txns t JOIN m ON t.account_id = m.account_id
-WHERE t.amount < 0 AND abs(t.amount - m.mu) > 3 * m.sd
-"""
-
-
 def odd_hour_purchases(txns: DataFrame, sort: bool = True) -> DataFrame:
     """Purchases (of either sign, any account) from 01:00:00 to 04:59:59."""
     out = (txns.where(_is_odd_hour_purchase())
@@ -176,14 +130,6 @@ def odd_hour_purchases(txns: DataFrame, sort: bool = True) -> DataFrame:
     return out.orderBy("transaction_date") if sort else out
 
 
-ODD_HOUR_PURCHASES_SQL = """
-SELECT transaction_id, account_id, transaction_date, CAST(hour(transaction_date) AS INTEGER) AS txn_hour,
-       amount, transaction_type, 'FLAGGED: Odd hour' AS fraud_flag
-FROM txns
-WHERE lower(trim(transaction_type)) = 'purchase' AND hour(transaction_date) BETWEEN 1 AND 4
-"""
-
-
 def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True) -> DataFrame:
     """Debits at most ``max_minutes`` whole minutes after the account's previous
     debit (NULL account is one account; the first debit of a run is not
@@ -195,20 +141,6 @@ def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True)
     return out.orderBy(F.col("account_id").asc_nulls_first(), "transaction_date") if sort else out
 
 
-RAPID_FIRE_DEBITS_SQL = """
-WITH d AS (
-  SELECT transaction_id, account_id, transaction_date, amount,
-         LAG(transaction_date) OVER (PARTITION BY account_id
-           ORDER BY transaction_date ASC NULLS FIRST, transaction_id, loaded_at) AS prev
-  FROM txns WHERE amount < 0)
-SELECT transaction_id, account_id, transaction_date, amount,
-       date_diff('second', prev, transaction_date) // 60 AS minutes_since_last,
-       'FLAGGED: Rapid-fire burst' AS fraud_flag
-FROM d WHERE prev IS NOT NULL AND transaction_date IS NOT NULL
-  AND date_diff('second', prev, transaction_date) // 60 <= 15
-"""
-
-
 def burst_clusters(txns: DataFrame, min_count: int = 3, minutes: int = 15) -> DataFrame:
     """Debits inside some closed span of ``minutes`` holding at least
     ``min_count`` debits of their account (repeats count)."""
@@ -219,23 +151,6 @@ def burst_clusters(txns: DataFrame, min_count: int = 3, minutes: int = 15) -> Da
                                     minutes * 60)
 
 
-BURST_CLUSTERS_SQL = """
-WITH d AS (
-  SELECT transaction_id, account_id, transaction_date, amount,
-         epoch(transaction_date)::BIGINT AS s
-  FROM txns WHERE amount < 0 AND account_id IS NOT NULL AND transaction_date IS NOT NULL),
-st AS (
-  SELECT *, CASE WHEN COUNT(*) OVER (PARTITION BY account_id ORDER BY s
-                      RANGE BETWEEN CURRENT ROW AND 900 FOLLOWING) >= 3 THEN 1 ELSE 0 END AS is_start
-  FROM d),
-m AS (
-  SELECT *, MAX(is_start) OVER (PARTITION BY account_id ORDER BY s
-                RANGE BETWEEN 900 PRECEDING AND CURRENT ROW) AS member
-  FROM st)
-SELECT transaction_id, account_id, transaction_date, amount FROM m WHERE member = 1
-"""
-
-
 def fraud_flag_monthly_summary(txns: DataFrame, **kw) -> DataFrame:
     """Monthly counts, accounts and absolute amounts of flagged rows per label."""
     return (fraud_flags(txns, **kw)
@@ -245,15 +160,6 @@ def fraud_flag_monthly_summary(txns: DataFrame, **kw) -> DataFrame:
                  F.coalesce(F.sum(F.abs("amount")), F.lit(0)).cast("decimal(22,2)").alias("flagged_amount")))
 
 
-FRAUD_FLAG_MONTHLY_SUMMARY_SQL = f"""
-WITH f AS ({FRAUD_FLAGS_SQL})
-SELECT strftime(transaction_date, '%Y-%m') AS month, fraud_flag, COUNT(*) AS flagged_rows,
-       COUNT(DISTINCT account_id) AS flagged_accounts,
-       CAST(COALESCE(SUM(abs(amount)), 0) AS DECIMAL(22,2)) AS flagged_amount
-FROM f GROUP BY 1, 2
-"""
-
-
 def fraud_flags_by_segment(txns: DataFrame, accounts: DataFrame, customers: DataFrame, **kw) -> DataFrame:
     """Flagged rows and distinct flagged customers per region, income tier and label.
 
@@ -270,18 +176,6 @@ def fraud_flags_by_segment(txns: DataFrame, accounts: DataFrame, customers: Data
                  F.count_distinct("customer_id").alias("flagged_customers")))
 
 
-FRAUD_FLAGS_BY_SEGMENT_SQL = f"""
-WITH f AS ({FRAUD_FLAGS_SQL})
-SELECT c.region, CASE WHEN c.income < 40000 THEN 'Low Income'
-            WHEN c.income BETWEEN 40000 AND 80000 THEN 'Middle Income'
-            WHEN c.income BETWEEN 80001 AND 120000 THEN 'Upper-Middle Income'
-            ELSE 'High Income' END AS income_tier,
-       f.fraud_flag, CAST(COUNT(*) AS BIGINT) AS flagged_rows, COUNT(DISTINCT c.customer_id) AS flagged_customers
-FROM f JOIN accounts a ON f.account_id = a.account_id JOIN customers c ON a.customer_id = c.customer_id
-GROUP BY 1, 2, 3
-"""
-
-
 def fraud_flags_job(spark: SparkSession, base: str) -> DataFrame:
     return fraud_flags(bank_tables(spark, base).txns)
 

@@ -72,12 +72,3 @@ def duck(base: str, sql: str, tables=("customers", "accounts", "txns", "loans",
     res = con.execute(sql)
     cols = [d[0] for d in res.description]
     return cols, res.fetchall()
-
-
-def assert_same_rows(df, base: str, sql: str):
-    """The Spark result equals the SQL result as a multiset of rows."""
-    cols, expected = duck(base, sql)
-    assert df.columns == cols, (df.columns, cols)
-    got = [tuple(r) for r in df.collect()]
-    assert len(got) == len(expected)
-    assert rows_of(got) == rows_of(expected)

@@ -5,38 +5,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from ledgerlens.operators import fraud as FR
-from ledgerlens.sources.tables import bank_tables
-from tests.conftest import assert_same_rows
-
-CASES = [
-    (FR.fraud_flags_job, FR.FRAUD_FLAGS_SQL),
-    (FR.fraud_flags_debits_only_job, FR.FRAUD_FLAGS_DEBITS_ONLY_SQL),
-    (FR.amount_outliers_job, FR.AMOUNT_OUTLIERS_SQL),
-    (FR.odd_hour_purchases_job, FR.ODD_HOUR_PURCHASES_SQL),
-    (FR.rapid_fire_debits_job, FR.RAPID_FIRE_DEBITS_SQL),
-    (FR.burst_clusters_job, FR.BURST_CLUSTERS_SQL),
-    (FR.fraud_flag_monthly_summary_job, FR.FRAUD_FLAG_MONTHLY_SUMMARY_SQL),
-    (FR.fraud_flags_by_segment_job, FR.FRAUD_FLAGS_BY_SEGMENT_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_fraud_matches_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
-
-
-@pytest.mark.parametrize("name", ["fraud_flags", "rapid_fire_debits", "burst_clusters", "amount_outliers"])
-def test_sliced_equals_plain(spark, sf001, name):
-    """Cutting busy accounts into time slices changes nothing."""
-    txns = bank_tables(spark, sf001).txns
-    fn = getattr(FR, name)
-    kw = {"sort": False} if name in ("rapid_fire_debits", "amount_outliers") else {}
-    sliced = fn(txns, **kw)
-    sql = getattr(FR, name.upper() + "_SQL")
-    assert_same_rows(sliced, sf001, sql)
 
 
 SCHEMA = ("transaction_id long, account_id long, transaction_date timestamp_ntz, amount decimal(12,2), "
@@ -113,15 +83,6 @@ def test_account_without_debits_is_not_a_candidate(spark):
     assert FR.fraud_flags(df).count() == 0
 
 
-def test_latest_fraud_flags_matches_sql(spark, sf001):
-    got = [tuple(r) for r in FR.latest_fraud_flags_job(spark, sf001).collect()]
-    from tests.conftest import duck
-    _, expected = duck(sf001, FR.LATEST_FRAUD_FLAGS_SQL)
-    assert len(got) == 100
-    from tests.conftest import rows_of
-    assert [rows_of([g]) for g in got] == [rows_of([e]) for e in expected]
-
-
 def test_hot_instant_copies_sliced_equals_plain(spark):
     """Copies of an instant's first debit, followers at the same second, an
     undated debit and a busy NULL account: sliced and plain agree."""

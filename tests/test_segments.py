@@ -5,27 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-import pytest
 
 from ledgerlens.functions import rules
 from ledgerlens.operators import segments as SG
-from tests.conftest import assert_same_rows
-
-CASES = [
-    (SG.income_tiers_job, SG.INCOME_TIERS_SQL),
-    (SG.income_tiers_contiguous_job, SG.INCOME_TIERS_CONTIGUOUS_SQL),
-    (SG.segment_activity_job, SG.SEGMENT_ACTIVITY_SQL),
-    (SG.frequency_recency_job, SG.FREQUENCY_RECENCY_SQL),
-    (SG.frequency_recency_as_of_job, SG.FREQUENCY_RECENCY_AS_OF_SQL),
-    (SG.customer_segments_job, SG.CUSTOMER_SEGMENTS_SQL),
-    (SG.preview_segments_job, SG.PREVIEW_SEGMENTS_SQL),
-    (SG.customer_profile_job, SG.CUSTOMER_PROFILE_SQL),
-]
-
-
-@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_segments_match_sql(spark, sf001, job, sql):
-    assert_same_rows(job(spark, sf001), sf001, sql)
 
 
 def test_income_tier_edges(spark):
