@@ -13,10 +13,12 @@ a day (``ledgerlens.operators.split``).
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.rules import income_tier, month_label, norm_enum
+from ledgerlens.functions.rules import income_tier, month_label, norm_enum, ratio_half_up
 from ledgerlens.operators import split as S
 from ledgerlens.sources.tables import bank_tables
 
@@ -176,6 +178,32 @@ def fraud_flags_by_segment(txns: DataFrame, accounts: DataFrame, customers: Data
                  F.count_distinct("customer_id").alias("flagged_customers")))
 
 
+def fraud_rule_recall(planted: DataFrame) -> DataFrame:
+    """The share of planted anomalies of each kind that each fraud rule returns.
+
+    ``planted`` is a feed without repeated ids whose ``planted_kind`` names the
+    anomalies. All its rows count in the accounts' statistics, gaps and
+    clusters; rows without a kind are not reported.
+    """
+    feed = planted.drop("planted_kind").withColumn("loaded_at", F.lit(0).cast("timestamp"))
+    rules = {"amount_outliers": amount_outliers(feed, sort=False), "odd_hour_purchases": odd_hour_purchases(feed, sort=False),
+             "rapid_fire_debits": rapid_fire_debits(feed, sort=False), "burst_clusters": burst_clusters(feed),
+             "fraud_flags": fraud_flags(feed)}
+    caught = reduce(DataFrame.unionByName, [df.select("transaction_id", F.lit(rule).alias("rule")) for rule, df in rules.items()])
+    known = planted.where(F.col("planted_kind").isNotNull()).select("transaction_id", "planted_kind")
+    hits = known.join(caught, "transaction_id").groupBy("planted_kind", "rule").agg(F.count(F.lit(1)).alias("_hits"))
+    return (known.groupBy("planted_kind").agg(F.count(F.lit(1)).alias("planted_rows"))
+            .withColumn("rule", F.explode(F.array(*map(F.lit, rules))))
+            .join(hits, ["planted_kind", "rule"], "left")
+            .withColumn("caught_rows", F.coalesce("_hits", F.lit(0).cast("long")))
+            .select("planted_kind", "rule", "planted_rows", "caught_rows",
+                    ratio_half_up("caught_rows", "planted_rows", 2, factor=100).cast("decimal(5,2)").alias("recall_pct")))
+
+
+def fraud_rule_recall_job(spark: SparkSession, base: str) -> DataFrame:
+    return fraud_rule_recall(bank_tables(spark, base).planted_txns)
+
+
 def fraud_flags_job(spark: SparkSession, base: str) -> DataFrame:
     return fraud_flags(bank_tables(spark, base).txns)
 

@@ -37,8 +37,8 @@ def join_back(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "in
     return rows.join(right, on, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def running_sum(rows: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
-    """Sum of ``value`` over the key's rows at or before this row's ``ts``.
+def instant_totals(rows: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
+    """One row per key and instant: the sum of ``value`` over the key's rows at or before it.
 
     Rows with equal timestamps share one total, undated rows come first, NULL
     values add nothing, and a total over only NULLs is NULL.
@@ -49,9 +49,38 @@ def running_sum(rows: DataFrame, key: str, ts: str, value: str, out: str) -> Dat
         key, DAY, F.sum("_day_sum").over(earlier).alias("_carried"))
     within = F.sum("_sum").over(Window.partitionBy(key, DAY).orderBy(ts)
                                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    totals = join_back(instants.withColumn("_within", within), days, [key, DAY]).select(
+    return join_back(instants.withColumn("_within", within), days, [key, DAY]).select(
         key, ts, F.coalesce(F.col("_within") + F.col("_carried"), "_within", "_carried").alias(out))
-    return join_back(rows, totals, [key, ts])
+
+
+def running_sum(rows: DataFrame, key: str, ts: str, value: str, out: str) -> DataFrame:
+    """Every row with the total of its instant (see ``instant_totals``)."""
+    return join_back(rows, instant_totals(rows, key, ts, value, out), [key, ts])
+
+
+def flagged_runs(instants: DataFrame, keys: list[str], ts: str, flag: str, value: str) -> DataFrame:
+    """Unbroken runs of instants that carry ``flag``: ``started_at``, ``ended_at``
+    (the first instant after the run, NULL if there is none) and ``peak``, the
+    greatest ``value`` in it. There is one row per key and instant.
+
+    A day needs two things from the days before it: whether the last instant
+    was flagged, and how many runs had started.
+    """
+    rows = instants.withColumn(DAY, day_of(ts))
+    within, across = Window.partitionBy(*keys, DAY).orderBy(ts), Window.partitionBy(*keys).orderBy(DAY)
+    days = rows.groupBy(*keys, DAY).agg(F.max(F.struct(ts, flag)).alias("_last")).select(
+        *keys, DAY, F.lag(F.col("_last")[flag]).over(across).alias("_before"))
+    was = F.coalesce("_here", "_before", F.lit(False))
+    edges = join_back(rows.withColumn("_here", F.lag(flag).over(within)), days, [*keys, DAY]) \
+        .withColumns({"_starts": F.col(flag) & ~was, "_ends": ~F.col(flag) & was}).where(F.col(flag) | F.col("_ends"))
+    started = edges.groupBy(*keys, DAY).agg(F.count_if("_starts").alias("_n")).select(
+        *keys, DAY, F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_earlier"))
+    number = F.sum(F.col("_starts").cast("int")).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return join_back(edges.withColumn("_number", number), started, [*keys, DAY]) \
+        .groupBy(*keys, (F.col("_number") + F.col("_earlier")).alias("_run")) \
+        .agg(F.max(F.when(F.col("_starts"), F.col(ts))).alias("started_at"),
+             F.max(F.when(F.col("_ends"), F.col(ts))).alias("ended_at"),
+             F.max(F.when(F.col(flag), F.col(value))).alias("peak")).drop("_run")
 
 
 def instant_heads(rows: DataFrame, key: str, ts: str, tie: list[str]) -> DataFrame:

@@ -15,6 +15,11 @@ from ledgerlens.sources.tables import read_table
 SEED = 42
 
 
+def generate_customers_job(spark: SparkSession, base: str) -> DataFrame:
+    """As many generated customers as the given table has."""
+    return synth.generate_customers(spark, read_table(spark, base, "customers").count(), SEED)
+
+
 def generate_accounts_job(spark: SparkSession, base: str) -> DataFrame:
     return synth.generate_accounts(read_table(spark, base, "customers"), SEED)
 

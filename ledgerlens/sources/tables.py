@@ -41,6 +41,8 @@ TRANSACTIONS = T.StructType([
 
 TXNS = T.StructType(TRANSACTIONS.fields + [T.StructField("loaded_at", T.TimestampType(), False)])
 
+PLANTED_TXNS = T.StructType(TRANSACTIONS.fields + [T.StructField("planted_kind", T.StringType())])
+
 LOANS = T.StructType([
     T.StructField("loan_id", T.LongType(), False),
     T.StructField("customer_id", T.LongType()),
@@ -62,6 +64,7 @@ SCHEMAS = {
     "customers": CUSTOMERS,
     "accounts": ACCOUNTS,
     "txns": TXNS,
+    "planted_txns": PLANTED_TXNS,
     "loans": LOANS,
     "csv_drops": CSV_DROPS,
 }
