@@ -196,7 +196,10 @@ def decode_documents(tokens: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                texts = [decode(ids or ()) for ids in part.column("token_ids").to_pylist()]
+                lists = part.column("token_ids")
+                ids, ends = lists.values.to_numpy(), lists.offsets.to_numpy()
+                texts = [decode(ids[a:b].tolist() if known else ()) for a, b, known
+                         in zip(ends, ends[1:], lists.is_valid().to_numpy(zero_copy_only=False))]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  [*part.schema.names, "text"])
 
