@@ -5,15 +5,18 @@ On unit vectors a cosine of at least ``c`` is a distance of at most
 the triangle inequality, its partners can only live in cells whose pivot is at
 most ``2r`` farther away than its own, so it visits those and no others, and
 every cell joins on its own. A crowded cell is dealt out as a grid of equal
-blocks. Equal vectors are joined once, with their number.
+blocks. Equal vectors are joined once, with their number. Vectors of different
+lengths have no cosine, so each length has pivots and cells of its own.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,9 @@ PIVOTS = 16
 BLOCK = 4096
 
 
-def usable(vector: str, size: int) -> str:
-    """Whether a vector has ``size`` finite components, not all zero."""
-    return (f"coalesce(size({vector}) = {size} and forall({vector}, x -> x is not null and not isnan(x) and "
+def usable(vector: str) -> str:
+    """Whether a vector has finite components only, not all zero."""
+    return (f"coalesce(forall({vector}, x -> x is not null and not isnan(x) and "
             f"abs(x) < double('inf')) and exists({vector}, x -> x <> 0), false)")
 
 
@@ -49,17 +52,15 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
 
     ``n_links`` counts other rows with a cosine of at least ``cosine``, copies
     included. ``component_id`` is the smallest id reachable over links, and
-    ``kept`` marks the row that carries it. Vectors that are null, zero, have
-    null or non-finite components, or another length than most link with nothing.
+    ``kept`` marks the row that carries it. Vectors that are null or zero or have
+    null or non-finite components link with nothing, and no vector links with one
+    of another length.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
-    sizes = rows.where("size(vector) > 0").groupBy(F.size("vector").alias("size")).count()
-    size = (sizes.orderBy(F.desc("count"), "size").first() or [0])[0]
-    good = F.expr(usable("vector", size))
+    good = F.expr(usable("vector"))
     classes = written(rows.where(good).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                       "vector_classes")
-    pivots = [r[0] for r in classes.orderBy(F.xxhash64("id"), "id").select("vector").limit(PIVOTS).collect()]
-    placed = written(place(classes, np.array(pivots).reshape(len(pivots), size), cosine), "vectors_placed")
+    placed = written(place(classes, choose_pivots(classes), cosine), "vectors_placed")
     found = written(join_cells(placed, cosine), "vector_links")
 
     groups = connected_components(found.selectExpr("id a", "low b"), "vector_groups") \
@@ -74,25 +75,40 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
         .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def place(classes: DataFrame, pivots: np.ndarray, cosine: float) -> DataFrame:
+def choose_pivots(classes: DataFrame) -> dict[int, tuple[int, np.ndarray]]:
+    """Per length of vectors the number of its first cell, and up to ``PIVOTS`` vectors at random."""
+    hashed = classes.select("vector", F.size("vector").alias("size"), F.xxhash64("id").alias("hash"))
+    chosen = hashed.groupBy("size", F.pmod("hash", F.lit(PIVOTS))).agg(F.min("hash").alias("hash")).select("size", "hash")
+    by_size: dict[int, list] = {}
+    for row in hashed.join(F.broadcast(chosen), ["size", "hash"]).orderBy("size", "hash").collect():
+        by_size.setdefault(row["size"], []).append(row["vector"])
+    firsts = accumulate(map(len, by_size.values()), initial=0)
+    return {size: (first, np.array(found)) for first, (size, found) in zip(firsts, by_size.items())}
+
+
+def place(classes: DataFrame, pivots: dict[int, tuple[int, np.ndarray]], cosine: float) -> DataFrame:
     """Unit vectors with their own cell and the cells they have to visit."""
     reach = 2 * math.sqrt(2 - 2 * cosine) + 1e-9
 
     def run(batches):
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            points = pivots / np.abs(pivots).max(axis=1, keepdims=True)
-            points /= np.linalg.norm(points, axis=1, keepdims=True)
-            here = unit(batch, "vector")
-            far = np.sqrt(np.maximum(0, 2 - 2 * here @ points.T))
-            home = far.argmin(axis=1)
-            # Two cells meet in the lower one.
-            visits = (far <= far.min(axis=1, keepdims=True) + reach) & (np.arange(len(points)) <= home[:, None])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("copies"), pa.array([v.tobytes() for v in here], pa.binary()),
-                 pa.array(home.astype(np.int32)), pa.array([np.flatnonzero(v).tolist() for v in visits], pa.list_(pa.int32()))],
-                ["id", "copies", "unit", "home", "visits"])
+            sizes = pc.list_value_length(batch.column("vector"))
+            for size in pc.unique(sizes).to_pylist():
+                yield placed(batch.filter(pc.equal(sizes, size)), *pivots[size])
+
+    def placed(batch: pa.RecordBatch, first: int, points: np.ndarray) -> pa.RecordBatch:
+        points = points / np.abs(points).max(axis=1, keepdims=True)
+        points /= np.linalg.norm(points, axis=1, keepdims=True)
+        here = unit(batch, "vector")
+        far = np.sqrt(np.maximum(0, 2 - 2 * here @ points.T))
+        home = far.argmin(axis=1)
+        # Two cells meet in the lower one.
+        visits = (far <= far.min(axis=1, keepdims=True) + reach) & (np.arange(len(points)) <= home[:, None])
+        return pa.RecordBatch.from_arrays(
+            [batch.column("id"), batch.column("copies"), pa.array([v.tobytes() for v in here], pa.binary()),
+             pa.array((first + home).astype(np.int32)),
+             pa.array([(first + np.flatnonzero(v)).tolist() for v in visits], pa.list_(pa.int32()))],
+            ["id", "copies", "unit", "home", "visits"])
 
     kind = classes.schema["id"].dataType.simpleString()
     return classes.mapInArrow(run, f"id {kind}, copies long, unit binary, home int, visits array<int>")
@@ -102,9 +118,8 @@ def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
     """Per block and vector: ``n`` links found there, and ``low``, the smallest id it is connected to."""
     counts = placed.select("home", F.explode("visits").alias("cell")).groupBy("cell") \
         .agg(F.count("*").alias("visitors"), F.sum((F.col("home") == F.col("cell")).cast("int")).alias("members")).collect()
-    stripes = {r["cell"]: (-(-r["members"] // BLOCK) or 1, -(-r["visitors"] // BLOCK)) for r in counts} or {0: (1, 1)}
-    of = F.create_map(*[x for c, (a, b) in stripes.items()
-                        for x in (F.lit(c), F.struct(F.lit(a).alias("members"), F.lit(b).alias("visitors")))])
+    stripes = [(r["cell"], (-(-r["members"] // BLOCK) or 1, -(-r["visitors"] // BLOCK))) for r in counts]
+    of = F.broadcast(placed.sparkSession.createDataFrame(stripes, "cell int, of struct<members:int,visitors:int>"))
 
     def stripe(count):
         return F.pmod(F.xxhash64("id"), count).cast("int")
@@ -112,10 +127,10 @@ def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
     def every(count):
         return F.explode(F.sequence(F.lit(0), count - 1))
 
-    members = placed.withColumns({"cell": F.col("home"), "of": of[F.col("home")]}).select(
+    members = placed.withColumn("cell", F.col("home")).join(of, "cell").select(
         "cell", stripe(F.col("of.members")).alias("a"), every(F.col("of.visitors")).alias("b"),
         F.lit(True).alias("member"), F.lit(True).alias("own"), "id", "copies", "unit")
-    visitors = placed.withColumn("cell", F.explode("visits")).withColumn("of", of[F.col("cell")]).select(
+    visitors = placed.withColumn("cell", F.explode("visits")).join(of, "cell").select(
         "cell", every(F.col("of.members")).alias("a"), stripe(F.col("of.visitors")).alias("b"),
         F.lit(False).alias("member"), (F.col("home") == F.col("cell")).alias("own"), "id", "copies", "unit")
 

@@ -31,6 +31,17 @@ def test_links_equal_brute_force(spark):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_every_length_of_vectors_has_its_links(spark):
+    random = np.random.default_rng(4)
+    vectors_of = {size: random.normal(size=(6, size)) for size in (3, 8, 5)}
+    rows = [(100 * size + i, vectors_of[size][i % 6].tolist()) for size in vectors_of for i in range(size * 6)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {r.vec_id: r for r in vectors.link_vectors(table, cosine=0.999999).collect()}
+    for key, _ in rows:
+        size, i = divmod(key, 100)
+        assert (found[key].n_links, found[key].component_id, found[key].kept) == (size - 1, 100 * size + i % 6, i < 6)
+
+
 def test_pages_come_back_from_the_archives(spark, tmp_path):
     same = "<p>" + "é" * 800
     pages = [(1, "http://a/ b", same), (2, None, same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x" * 600_000)]
