@@ -14,6 +14,7 @@ far more often than chance allows; the other words are labelled clean.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -163,17 +164,21 @@ def toxic_features(texts: list[bytes], toxic: np.ndarray) -> np.ndarray:
     return flags
 
 
-def fit(texts: list[bytes], toxic: np.ndarray) -> ConditionalRandomField:
-    """Fit the field on labelled words, then the figures of its documents on the documents' labels."""
+def fit(texts: list[bytes], toxic: np.ndarray, clean: int | None = None, seed: int = 7) -> ConditionalRandomField:
+    """Fit the field on labelled words, then the figures of its documents on the documents' labels.
+
+    All toxic texts teach the words, and ``clean`` of the others at random: as many as
+    there are toxic ones if not given, 200 at least.
+    """
     model = ConditionalRandomField(np.zeros(BUCKETS))
     if not len(texts) or toxic.min() == toxic.max():
         share = float(toxic.mean()) if len(toxic) else 0.0
         model.calibration = (6.0 * (2 * share - 1), 0.0, 0.0, 0.0, 0.0)
         return model
     marked = toxic_features(texts, toxic)
-    # All toxic texts and as many clean ones teach the words; a clean word of either is as clean.
-    clean = np.flatnonzero(toxic == 0)[:max(200, int(toxic.sum()))]
-    chosen = np.sort(np.concatenate([np.flatnonzero(toxic == 1), clean]))
+    others = np.random.default_rng(seed).permutation(np.flatnonzero(toxic == 0))
+    others = others[:max(200, int(toxic.sum())) if clean is None else clean]
+    chosen = np.sort(np.concatenate([np.flatnonzero(toxic == 1), others]))
     words = [w for i in chosen for w in texts[i].split()]
     counts = np.array([len(texts[i].split()) for i in chosen])
     kinds: dict[bytes, int] = {}
@@ -228,8 +233,9 @@ def calibrate(model: ConditionalRandomField, texts: list[bytes], toxic: np.ndarr
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: Column | None = None, label: str = "toxic",
-          sample: int = SAMPLE) -> ConditionalRandomField:
-    return fit_on_sample(docs, labels, label, sample, fit, rows)
+          sample: int = SAMPLE, clean: int | None = None) -> ConditionalRandomField:
+    """Fit on at most ``sample`` labelled rows; ``clean`` is explained at ``fit``."""
+    return fit_on_sample(docs, labels, label, sample, partial(fit, clean=clean), rows)
 
 
 def score_toxicity(docs: DataFrame, model: ConditionalRandomField) -> DataFrame:
