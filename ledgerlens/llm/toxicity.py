@@ -31,7 +31,8 @@ SAMPLE = 12_000
 BUCKETS = 1 << 18
 #: Lengths in bytes of the beginnings that are features of a word.
 BEGINNINGS = (4, 5, 6, 7)
-#: Words are tagged in chains of this length, the last of a text shorter.
+#: Words are handled in pieces of this length, the last of a text shorter. In tagging, messages pass
+#: from piece to piece, so a text counts as one chain; in fitting, each piece is a chain.
 CHAIN = 64
 STEPS = 60
 #: Counters for features while toxic ones are sought, and words whose score a worker remembers.
@@ -80,11 +81,16 @@ class ConditionalRandomField:
             score = self.known[word] = float(self.weights[buckets(word)].sum()) + self.start
         return score
 
-    def passes(self, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward and backward log sums per chain, word and state, and each chain's total."""
+    def passes(self, table: np.ndarray, before: np.ndarray | float = 0.0,
+               after: np.ndarray | float = 0.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Forward and backward log sums per chain, word and state, and each chain's total.
+
+        ``before`` and ``after`` are the messages from what precedes and follows each chain, per state.
+        """
         n, length = table.shape
         forward, backward = np.zeros((length, 2, n)), np.zeros((length, 2, n))
-        forward[0, 1] = table[:, 0]
+        forward[0], backward[-1] = before, after
+        forward[0, 1] += table[:, 0]
         for t in range(1, length):
             for state in (0, 1):
                 forward[t, state] = np.logaddexp(forward[t - 1, 0] + self.steps[0, state],
@@ -94,10 +100,47 @@ class ConditionalRandomField:
             after = backward[t + 1, 1] + table[:, t + 1]
             for state in (0, 1):
                 backward[t, state] = np.logaddexp(self.steps[state, 0] + backward[t + 1, 0], self.steps[state, 1] + after)
-        return forward, backward, np.logaddexp(forward[-1, 0], forward[-1, 1])
-
-    def marginals(self, table: np.ndarray) -> np.ndarray:
-        forward, backward, total = self.passes(table)
+        return forward, backward, np.logaddexp(*(forward[-1] + backward[-1]))
+
+    def transfer(self, table: np.ndarray) -> np.ndarray:
+        """Log sums over all ways through each chain, per state of its first and of its last word."""
+        odds, steps = np.exp(np.minimum(table.T, 80)), np.exp(self.steps)
+        ways, scale = np.zeros((2, 2, len(table))), np.zeros(len(table))
+        ways[0, 0], ways[1, 1] = 1, odds[0]
+        for t in range(1, len(odds)):
+            ways = np.stack([ways[:, 0] * steps[0, 0] + ways[:, 1] * steps[1, 0],
+                             (ways[:, 0] * steps[0, 1] + ways[:, 1] * steps[1, 1]) * odds[t]], axis=1)
+            if t % 4 == 0:
+                most = ways.max(axis=(0, 1))
+                ways /= most
+                scale += np.log(most)
+        return np.log(np.maximum(ways, 1e-300)) + scale
+
+    def messages(self, table: np.ndarray, pieces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What reaches each piece from the words before and after it in its text; ``pieces`` counts those
+        of each text. Every text ends as if a clean word followed, as the padding does."""
+        before, after = np.zeros((2, len(table))), np.repeat(self.steps[:, :1], len(table), axis=1)
+        ends = np.cumsum(pieces)
+        firsts, ends = (ends - pieces)[pieces > 1], ends[pieces > 1]
+        long = np.repeat(pieces > 1, pieces)
+        ways = np.zeros((2, 2, len(table)))
+        ways[:, :, long] = self.transfer(table[long])
+        at = firsts
+        while len(at):
+            last = np.logaddexp(*(before[:, None, at] + ways[:, :, at]))
+            before[:, at + 1] = np.logaddexp(*(last[:, None] + self.steps[:, :, None]))
+            more = at + 2 < ends
+            at, ends = at[more] + 1, ends[more]
+        at = np.cumsum(pieces)[pieces > 1] - 1
+        while len(at):
+            first = np.logaddexp(*(ways[:, :, at] + after[None, :, at]).swapaxes(0, 1))
+            after[:, at - 1] = np.logaddexp(*(self.steps[:, :, None] + first[None]).swapaxes(0, 1))
+            more = at - 1 > firsts
+            at, firsts = at[more] - 1, firsts[more]
+        return before, after
+
+    def marginals(self, table: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+        forward, backward, total = self.passes(table, before, after)
         return np.exp(np.minimum(0, forward[:, 1] + backward[:, 1] - total)).T
 
     def tag(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,9 +149,11 @@ class ConditionalRandomField:
         counts = np.array([len(w) for w in words], int)
         scores = np.fromiter((s for w in words for s in map(self.word_score, w)), float, counts.sum())
         table, at = chains(scores, counts)
+        before, after = self.messages(table, -(-counts // CHAIN)) if len(scores) else (np.zeros((2, len(table))),) * 2
         out = np.empty(len(table) * CHAIN)
         for i in range(0, len(table), 4096):
-            out[i * CHAIN:(i + 4096) * CHAIN] = self.marginals(table[i:i + 4096]).ravel()
+            some = slice(i, i + 4096)
+            out[i * CHAIN:(i + 4096) * CHAIN] = self.marginals(table[some], before[:, some], after[:, some]).ravel()
         return out[at], counts
 
     def summary(self, texts: list[bytes]) -> np.ndarray:
