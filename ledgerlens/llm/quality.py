@@ -9,14 +9,18 @@ text is scored in time linear in its words.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from operator import eq
 
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from ledgerlens.llm.scoring import fit_on_sample, keep_rows, score_table, sigmoid
+from ledgerlens.llm.texts import utf8
 
 #: Most labelled rows that the model is fitted on.
 SAMPLE = 8_000
@@ -28,6 +32,8 @@ BATCH = 64
 RATE = 0.1
 #: Words whose bucket a process remembers.
 REMEMBERED = 300_000
+#: Closes a metadata value; no UTF-8 text holds this byte.
+END = b"\xff"
 #: A text is good enough from this score on.
 KEEP = 0.3
 
@@ -66,16 +72,19 @@ class FactorisationMachine:
     bias: float
     weights: np.ndarray
     vectors: np.ndarray
+    metadata: tuple[str, ...] = ()
 
     def features(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Indices and values. The words together weigh as much as one band."""
+        """Indices and values. The words together weigh as much as one band, and so does each metadata value."""
+        *fields, text = text.split(END, len(self.metadata))
+        named = [bucket(END + name.encode() + b"=" + value) for name, value in zip(self.metadata, fields)]
         words = text.split()
         ids = list(map(bucket, map(bytes.lower, words)))
         bands = [BUCKETS + i * (BANDS + 1) + int(np.searchsorted(e, s)) for i, (e, s)
                  in enumerate(zip(self.edges, structure(text, words)))]
-        values = np.ones(len(ids) + len(bands))
+        values = np.ones(len(ids) + len(bands) + len(named))
         values[:len(ids)] /= max(1, len(ids))
-        return np.array(ids + bands), values
+        return np.array(ids + bands + named), values
 
     def score(self, texts: list[bytes]) -> np.ndarray:
         """Probability of good quality."""
@@ -96,14 +105,22 @@ def pack(rows):
     return ids, values, np.cumsum([0, *(len(i) for i, _ in rows[:-1])])
 
 
-def fit(texts: list[bytes], good: np.ndarray, seed: int = 7) -> FactorisationMachine:
-    """Fit by stochastic gradients with a step size per weight. Without texts every score is the same."""
-    stats = np.array([structure(t, t.split()) for t in texts] or [[0.0] * 12])
+def with_metadata(columns: Sequence[str]) -> Column:
+    """The text behind the values of some columns, each closed by ``END``; null counts as empty."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")).cast("binary") for c in columns]
+    return F.concat(*[x for part in parts for x in (part, F.lit(END))], utf8("text"))
+
+
+def fit(texts: list[bytes], good: np.ndarray, seed: int = 7, metadata: tuple[str, ...] = ()) -> FactorisationMachine:
+    """Fit by stochastic gradients with a step size per weight. Without texts every score is the same.
+    The values of ``metadata`` stand before each text."""
+    bare = [t.split(END, len(metadata))[-1] for t in texts]
+    stats = np.array([structure(t, t.split()) for t in bare] or [[0.0] * 12])
     edges = np.quantile(stats, np.linspace(0, 1, BANDS + 1)[1:-1], axis=0).T
     random, size = np.random.default_rng(seed), BUCKETS + stats.shape[1] * (BANDS + 1)
     share = np.clip(good.mean() if len(good) else 0.5, 0.01, 0.99)
     model = FactorisationMachine(edges, float(np.log(share / (1 - share))), np.zeros(size),
-                                 random.normal(0, 0.05, (size, RANK)))
+                                 random.normal(0, 0.05, (size, RANK)), metadata)
     rows = [model.features(t) for t in texts]
     seen_w, seen_v = np.full(size, 1e-6), np.full((size, RANK), 1e-6)
     for _ in range(EPOCHS):
@@ -125,8 +142,10 @@ def fit(texts: list[bytes], good: np.ndarray, seed: int = 7) -> FactorisationMac
 
 
 def train(docs: DataFrame, labels: DataFrame, rows: Column | None = None, label: str = "quality",
-          sample: int = SAMPLE) -> FactorisationMachine:
-    return fit_on_sample(docs, labels, label, sample, fit, rows)
+          sample: int = SAMPLE, metadata: Sequence[str] = ()) -> FactorisationMachine:
+    """Fit on at most ``sample`` labelled rows; the columns named in ``metadata`` count besides the text."""
+    return fit_on_sample(docs.withColumn("text", with_metadata(metadata)), labels, label, sample,
+                         partial(fit, metadata=tuple(metadata)), rows)
 
 
 def shared_score(docs: DataFrame, model):
@@ -135,12 +154,16 @@ def shared_score(docs: DataFrame, model):
     return lambda texts: held.value.score(texts)
 
 
-def score_quality(docs: DataFrame, model: FactorisationMachine) -> DataFrame:
-    """``doc_id, score`` of every row: the higher, the likelier its quality is good."""
-    return score_table(docs, shared_score(docs, model))
+def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequence[str] | None = None) -> DataFrame:
+    """``doc_id, score`` of every row: the higher, the likelier its quality is good. ``metadata`` names the
+    columns that hold the model's metadata, if they are called otherwise than in training."""
+    columns = model.metadata if metadata is None else metadata
+    return score_table(docs.withColumn("text", with_metadata(columns)), shared_score(docs, model))
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine, least: float = KEEP) -> DataFrame:
     """The rows that score ``least`` or more, with all columns."""
     score = shared_score(docs, model)
-    return keep_rows(docs, lambda texts: score(texts) >= least)
+    marked = docs.withColumn("_with_metadata", with_metadata(model.metadata)) if model.metadata else docs
+    return keep_rows(marked, lambda texts: score(texts) >= least,
+                     "_with_metadata" if model.metadata else "text").drop("_with_metadata")
