@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import bpe, fingerprints, language_model, packing, quality, secret_scan, simhash, toxicity, vectors, warc
+from ledgerlens.llm import bpe, fingerprints, language_model, line_rules, merkle, packing, quality, secret_scan, simhash, toxicity, vector_codes, vectors, warc
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -104,3 +104,33 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, hidden = table(spark, folder, "documents"), held_out(10, 0)
     return language_model.score_documents(docs, ~hidden).select("doc_id", hidden.alias("held_out"), "n_tokens", "n_known",
                                                                 "train_tokens", "base_score", "score")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of the documents, proved against a copy in which some rows were altered.
+
+    In the copy every row whose id has a checksum divisible by 7 counts one character too many, so
+    ``verified`` is false exactly there, but for rows whose count is null.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    copy = F.when(altered, merkle.leaf(columns, {"n_chars": F.try_add("n_chars", F.lit(1))}))
+    rows = merkle.build_manifest(table(spark, folder, "documents"), columns, "lang", "doc_id", {"copy": copy})
+    return rows.select(F.col("key").alias("doc_id"), "leaf", "subroot", "root",
+                       F.sha2(merkle.siblings(F.col("path")), 256).alias("proof_sha256"),
+                       merkle.fold(F.coalesce("copy", "leaf"), F.col("path")).alias("folded_root")) \
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a code of eight codebook entries, with its error and that of its label."""
+    codes = vector_codes.encode_vectors(table(spark, folder, "embeddings"), carry=("label",))
+    return vector_codes.with_total(codes, "label", "error", "vec_id", "label_error").select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
+
+
+def line_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of words, symbols and repeats of every document, and whether it has enough content."""
+    docs = table(spark, folder, "documents")
+    model = line_rules.train(docs, table(spark, folder, "labels"))
+    return line_rules.judge_documents(docs, model)
