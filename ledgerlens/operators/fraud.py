@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.rules import income_tier, month_label, norm_enum, ratio_half_up
@@ -40,58 +40,71 @@ def _is_odd_hour_purchase():
     return (norm_enum("transaction_type") == "purchase") & F.hour("transaction_date").between(1, 4)
 
 
-def debit_stats(txns: DataFrame) -> DataFrame:
-    """Per non-NULL account with debits: mean (decimal(16,6)), population
-    standard deviation and count of its debit amounts."""
-    debit = F.when(_is_debit(), F.col("amount"))
-    return (txns.where(F.col("account_id").isNotNull())
-            .groupBy("account_id")
-            .agg(F.avg(debit).alias("avg_amount"),
-                 F.stddev_pop(debit).alias("stddev_amount"),
-                 F.count(debit).alias("_debits"))
-            .where(F.col("_debits") > 0)
-            .drop("_debits"))
+def debit_moments(rows: DataFrame, copies: str | None = None) -> DataFrame:
+    """Per non-NULL account with debits, in cents: their number ``_n``, their sum ``_sum``, and ``_spread``,
+    the square of their number times the standard deviation. ``copies`` names the column that tells how
+    often a row counts.
 
+    These are whole numbers, which add up alike in any order. ``_about`` is the spread as a rounded
+    number, for accounts whose spread has more than the 38 digits of a decimal.
+    """
+    times = F.lit(1) if copies is None else F.col(copies)
+    sums = rows.where(F.col("account_id").isNotNull() & _is_debit()).groupBy("account_id").agg(
+        F.sum(times).cast("decimal(18,0)").alias("_n"), F.sum(_cents() * times.cast("decimal(12,0)")).alias("_sum"),
+        F.sum((_cents() * _cents()).cast("decimal(24,0)") * times.cast("decimal(4,0)" if copies is None else "decimal(12,0)"))
+        .alias("_squares"))
+    rounded = F.col("_n").cast("double") * F.col("_squares").cast("double") - F.pow(F.col("_sum").cast("double"), 2)
+    exact = F.try_subtract(F.try_multiply("_n", "_squares"), F.try_multiply("_sum", "_sum"))
+    return sums.select("account_id", "_n", "_sum", exact.alias("_spread"), rounded.alias("_about"))
+
+
+def _cents() -> Column:
+    return (F.col("amount") * 100).cast("decimal(12,0)")
+
+
+def _is_outlier(sigmas: int = 3) -> Column:
+    """Strictly more than ``sigmas`` standard deviations from the mean. Both sides are multiplied by the
+    number of debits and squared, so whole numbers are compared and a distance equal to the bound is none."""
+    distance, factor = F.col("_n") * _cents() - F.col("_sum"), sigmas * sigmas
+    return F.coalesce(F.try_multiply(distance, distance) > F.try_multiply("_spread", F.lit(factor)),
+                      F.pow(distance.cast("double"), 2) > F.col("_about") * factor)
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    """Distinct rows with their number, ``_k``. Copies are counted before any shuffle, so none are ever ordered."""
+    return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_k"))
 
-def _is_outlier(sigmas: int = 3):
-    """Strictly more than ``sigmas`` deviations from the mean. The deviation is a
-    rounded number, so a distance equal to the bound but for rounding is no outlier."""
-    bound = F.col("stddev_amount") * sigmas
-    return F.abs(F.col("amount") - F.col("avg_amount")).cast("double") > bound * (1 + 1e-9) + 1e-6
 
+def _with_gaps(counted: DataFrame) -> DataFrame:
+    """``counted`` rows with ``_gaps``: for debits, the whole minutes since the account's previous debit
+    and how many of the copies have that gap.
 
-def _flagged(txns: DataFrame, debits_only: bool = False) -> DataFrame:
+    The first debit of an instant follows the account's previous instant. Every other one there, its own
+    copies included, follows at gap 0; undated debits have no gap.
+    """
+    others = [c for c in counted.columns if c not in ("account_id", "transaction_date", "transaction_id", "loaded_at", "_k")]
+    heads = S.instant_heads(counted.where(_is_debit()), "account_id", "transaction_date", ["transaction_id", "loaded_at", *others])
+    rows = S.join_back(counted, heads, ["account_id", "transaction_date"], "left")
+    first = F.coalesce(F.struct("transaction_id", "loaded_at", *others).eqNullSafe(F.col("_head")), F.lit(False))
+
+    def gap(minutes: Column, copies: Column) -> Column:
+        return F.struct(minutes.cast("long").alias("minutes"), copies.cast("long").alias("copies"))
+
+    gaps = F.array(gap(F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")), first.cast("int")),
+                   gap(F.when(F.col("transaction_date").isNotNull(), 0), F.col("_k") - first.cast("int")))
+    return rows.withColumn("_gaps", F.when(_is_debit(), gaps)).drop("_head", "_prev")
+
+
+def _flagged(txns: DataFrame, debits_only: bool = False, minutes: int = 15) -> DataFrame:
     """Combined view with loaded_at kept (for ordering by callers)."""
-    columns = [*FLAG_COLUMNS[:-1], "loaded_at"]
-    rows = txns.where(F.col("account_id").isNotNull()).select(*columns)
+    rows = _counted(txns.where(F.col("account_id").isNotNull()).select(*FLAG_COLUMNS[:-1], "loaded_at"))
     outlier = _is_debit() & _is_outlier() if debits_only else _is_outlier()
-    labelled = rows.join(debit_stats(rows), "account_id").withColumn(
-        "fraud_flag", F.when(outlier, OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR))
-    by_row = labelled.where(F.col("fraud_flag").isNotNull()).select(*columns, "fraud_flag")
-    # Gaps run over all debits; only rows without another label can be labelled by theirs.
-    rapid = _debit_gaps(labelled.where(_is_debit()), columns, F.col("fraud_flag").isNull()) \
-        .where(F.col("minutes_since_last") <= 15).select(*columns, F.lit(RAPID_FIRE).alias("fraud_flag"))
-    return by_row.unionByName(rapid)
-
-
-def _debit_gaps(debits: DataFrame, columns: list[str], wanted=None) -> DataFrame:
-    """``columns`` of the debits with a previous one, and ``minutes_since_last``.
-
-    The first debit of an instant follows the account's previous instant; every
-    other one there follows at gap 0. Copies of that first debit are counted
-    and made again from the count, so they are never ordered. ``wanted`` picks
-    the rows to return after all have been counted as previous debits.
-    """
-    heads = S.instant_heads(debits, "account_id", "transaction_date", ["transaction_id", "loaded_at"])
-    rows = debits if wanted is None else debits.where(wanted)
-    rows = S.join_back(rows, heads, ["account_id", "transaction_date"]).withColumn(
-        "minutes_since_last", F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")))
-    first = F.struct("transaction_id", "loaded_at") == F.col("_head")
-    dated, zero = F.col("transaction_date").isNotNull(), F.lit(0).cast("long").alias("minutes_since_last")
-    copies = rows.where(first).groupBy(*columns, "minutes_since_last").agg(F.count(F.lit(1)).alias("_k"))
-    others = S.repeat_rows(copies.where(dated).select(*columns, (F.col("_k") - 1).alias("_k")), "_k")
-    return (rows.where(~first & dated).select(*columns, zero).unionByName(others.select(*columns, zero))
-            .unionByName(copies.where(F.col("minutes_since_last").isNotNull()).select(*columns, "minutes_since_last")))
+    by_row = F.when(outlier, OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR)
+    rapid = F.aggregate("_gaps", F.lit(0).cast("long"), lambda n, g: n + F.when(g["minutes"] <= minutes, g["copies"]).otherwise(0))
+    labelled = _with_gaps(rows).join(debit_moments(rows, "_k"), "account_id").select(
+        *FLAG_COLUMNS[:-1], "loaded_at", F.coalesce(by_row, F.lit(RAPID_FIRE)).alias("fraud_flag"),
+        F.when(by_row.isNotNull(), F.col("_k")).otherwise(F.coalesce(rapid, F.lit(0))).alias("_k"))
+    return S.repeat_rows(labelled, "_k")
 
 
 def fraud_flags(txns: DataFrame, debits_only: bool = False) -> DataFrame:
@@ -117,7 +130,11 @@ def amount_outliers(txns: DataFrame, sigmas: int = 3, sort: bool = True) -> Data
     their account's mean debit (the row is in its own statistics)."""
     debits = (txns.where(F.col("account_id").isNotNull() & _is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount"))
-    out = (debits.join(debit_stats(debits), "account_id").where(_is_outlier(sigmas))
+    means = debits.groupBy("account_id").agg(F.avg("amount").alias("avg_amount"))
+    spread = F.greatest(F.coalesce(F.col("_spread").cast("double"), "_about"), F.lit(0.0))
+    stats = debit_moments(debits).join(means, "account_id").withColumn(
+        "stddev_amount", F.sqrt(spread) / F.col("_n").cast("double") / 100)
+    out = (debits.join(stats, "account_id").where(_is_outlier(sigmas))
            .select("transaction_id", "account_id", "transaction_date", "amount", "avg_amount",
                    "stddev_amount", F.lit(FLAG_PREFIX + OUTLIER).alias("fraud_flag")))
     return out.orderBy(F.abs(F.col("amount")).desc()) if sort else out
@@ -138,7 +155,9 @@ def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True)
     flagged)."""
     debits = (txns.where(_is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount", "loaded_at"))
-    out = _debit_gaps(debits, debits.columns).where(F.col("minutes_since_last") <= max_minutes).drop("loaded_at")
+    found = _with_gaps(_counted(debits)).withColumn("_gap", F.explode("_gaps")).where(F.col("_gap.minutes") <= max_minutes)
+    out = S.repeat_rows(found.select("transaction_id", "account_id", "transaction_date", "amount",
+                                     F.col("_gap.minutes").alias("minutes_since_last"), F.col("_gap.copies").alias("_k")), "_k")
     out = out.withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE))
     return out.orderBy(F.col("account_id").asc_nulls_first(), "transaction_date") if sort else out
 

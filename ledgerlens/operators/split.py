@@ -164,3 +164,21 @@ def repeat_rows(df: DataFrame, count: str, chunk: int = REPEAT_CHUNK) -> DataFra
     spread = chunks.repartition(F.col("_chunk"), *[F.col(c) for c in df.columns if c != count][:2])
     return (spread.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("_take").cast("int"))))
             .drop("_chunk", "_take", "_one", count))
+
+
+def rows_near(df: DataFrame, key: str, ts: str, seconds: int) -> DataFrame:
+    """Per key and instant (``ts``) of ``df``: ``_near``, the number of the key's rows at most ``seconds``
+    before or after it, its own included. Undated rows are near none.
+
+    An instant is copied into each day that it is that close to, and counted there.
+    """
+    instants = df.where(F.col(ts).isNotNull()).withColumn("_sec", epoch_seconds(ts)).groupBy(key, ts, "_sec") \
+        .agg(F.count(F.lit(1)).alias("_n"))
+
+    def day(at: Column) -> Column:
+        return F.floor(at / DAY_SECONDS).cast("long")
+
+    sec = F.col("_sec")
+    copied = instants.withColumn(DAY, F.explode(F.sequence(day(sec - seconds), day(sec + seconds))))
+    around = Window.partitionBy(key, DAY).orderBy("_sec").rangeBetween(-seconds, seconds)
+    return copied.withColumn("_near", F.sum("_n").over(around)).where(F.col(DAY) == day(sec)).select(key, ts, "_near")
