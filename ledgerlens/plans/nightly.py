@@ -6,7 +6,7 @@
 3. Report: every fraud, segment and business report over the merged tables.
 4. Register the five report views.
 
-Every output is written under one run folder; the result lists each written
+Every report is written under one run folder; the result lists each written
 table with its row count.
 """
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators import approx, fraud, ledger, quality, reports, segments
 from ledgerlens.plans import ingest as I
 from ledgerlens.plans.views import register_views
-from ledgerlens.session import job_dir
+from ledgerlens.session import job_dir, state_dir
 from ledgerlens.sources.tables import bank_tables
 
 
@@ -39,6 +39,7 @@ def report_set(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "domain_violations": quality.domain_violations(t),
         "size_violations": quality.size_violations(t),
         "fraud_flags": fraud.fraud_flags(x),
+        "latest_fraud_flags": fraud.latest_fraud_flags(x),
         "amount_outliers": fraud.amount_outliers(x, sort=False),
         "odd_hour_purchases": fraud.odd_hour_purchases(x, sort=False),
         "rapid_fire_debits": fraud.rapid_fire_debits(x, sort=False),
@@ -46,18 +47,21 @@ def report_set(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "fraud_flag_monthly_summary": fraud.fraud_flag_monthly_summary(x),
         "fraud_flags_by_segment": fraud.fraud_flags_by_segment(x, a, c),
         "running_balance": ledger.running_balance(x),
+        "credit_limit_breaches": ledger.credit_limit_breaches(a, x),
         "daily_account_balances": ledger.daily_account_balances(x),
         "monthly_spend_change": ledger.monthly_spend_change(x, a, sort=False),
         "regional_spend_rank": ledger.regional_spend_rank(c, a, x, sort=False),
         "income_tiers": segments.income_tiers(c),
         "segment_activity": segments.segment_activity(c, a, x, sort=False),
         "frequency_recency": segments.frequency_recency(a, x, sort=False),
+        "recency_segment_moves": segments.recency_segment_moves(a, x),
         "customer_segments": segments.customer_segments(c, a, x),
         "customer_profile": segments.customer_profile(c, a, x, lo),
         "loan_default_rates": reports.loan_default_rates(lo, c, sort=False),
         "credit_utilization": reports.credit_utilization(a, x, sort=False),
         "credit_risk_by_segment": reports.credit_risk_by_segment(a, x, c),
         "monthly_cash_flow": reports.monthly_cash_flow(x, sort=False),
+        "regional_cash_flow": reports.regional_cash_flow(x, a, c, sort=False),
         "regional_net_cash_flow": reports.regional_net_cash_flow(x, a, c),
         "monthly_category_spend": reports.monthly_category_spend(x),
         "txn_type_mix_by_month": reports.txn_type_mix_by_month(x),
@@ -65,12 +69,16 @@ def report_set(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "account_balances": reports.account_balances(x),
         "approx_active_customers_by_month": approx.approx_active_customers_by_month(x, a),
         "approx_debit_amount_percentiles": approx.approx_debit_amount_percentiles(x),
+        "approx_heavy_accounts": approx.approx_heavy_accounts(x),
+        "approx_spend_quantiles_by_segment": approx.approx_spend_quantiles_by_segment(c, a, x),
     }
 
 
 def nightly_bank_reports(spark: SparkSession, tables: dict[str, DataFrame], csv_drops: DataFrame,
-                         out: str) -> DataFrame:
-    state = I.ingest(spark, f"{out}/load", tables, csv_drops, ("customers", "accounts", "transactions", "loans"))
+                         out: str, load: str | None = None) -> DataFrame:
+    """Reports go to the new folder ``out``. ``load`` is where the merged tables are kept from night to
+    night, so that only new drop files are read; without it they start afresh under ``out``."""
+    state = I.ingest(spark, load or f"{out}/load", tables, csv_drops, ("customers", "accounts", "transactions", "loans"))
     merged = merged_tables(state)
     written = {}
     for name, df in report_set(merged).items():
@@ -87,4 +95,5 @@ def nightly_bank_reports(spark: SparkSession, tables: dict[str, DataFrame], csv_
 def nightly_bank_reports_job(spark: SparkSession, base: str) -> DataFrame:
     t = bank_tables(spark, base)
     tables = {"customers": t.customers, "accounts": t.accounts, "txns": t.txns, "loans": t.loans}
-    return nightly_bank_reports(spark, tables, t.csv_drops, job_dir(spark, "nightly_bank_reports"))
+    return nightly_bank_reports(spark, tables, t.csv_drops, job_dir(spark, "nightly_bank_reports"),
+                                state_dir(spark, "nightly_bank_reports", base))
