@@ -34,6 +34,8 @@ BEGINNINGS = (4, 5, 6, 7)
 #: Words are handled in pieces of this length, the last of a text shorter. In tagging, messages pass
 #: from piece to piece, so a text counts as one chain; in fitting, each piece is a chain.
 CHAIN = 64
+#: In fitting, one in so many of the pieces without a toxic word is used; they are alike.
+CLEAN_PIECES = 8
 STEPS = 60
 #: Counters for features while toxic ones are sought, and words whose score a worker remembers.
 COUNTERS = 1 << 24
@@ -237,8 +239,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, clean: int | None = None, seed: i
     truth = np.zeros(table.size)
     truth[at] = labels
     truth = truth.reshape(table.shape)
-    # Chains without any toxic word are alike; a part of them is enough to learn what clean words look like.
-    chosen = np.flatnonzero(truth.any(axis=1) | (np.arange(len(truth)) % 8 == 0))
+    chosen = np.flatnonzero(truth.any(axis=1) | (np.arange(len(truth)) % CLEAN_PIECES == 0))
     spot = np.full(table.size, -1)
     spot[at] = ids
     spot, truth = spot.reshape(table.shape)[chosen], truth[chosen]

@@ -53,11 +53,11 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_
     ``n_links`` counts other rows with a cosine of at least ``cosine``, copies
     included. ``component_id`` is the smallest id reachable over links, and
     ``kept`` marks the row that carries it. Vectors that are null or zero or have
-    null or non-finite components link with nothing, and no vector links with one
-    of another length.
+    null or non-finite components link with nothing, nor do rows without an id, and no
+    vector links with one of another length.
     """
     rows = vectors.select(F.col(vec_id).alias("vec_id"), F.col(embedding).cast("array<double>").alias("vector"))
-    good = F.expr(usable("vector"))
+    good = F.expr(usable("vector")) & F.col("vec_id").isNotNull()
     classes = written(rows.where(good).groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")),
                       "vector_classes")
     placed = written(place(classes, choose_pivots(classes), cosine), "vectors_placed")

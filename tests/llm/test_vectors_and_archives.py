@@ -42,6 +42,12 @@ def test_every_length_of_vectors_has_its_links(spark):
         assert (found[key].n_links, found[key].component_id, found[key].kept) == (size - 1, 100 * size + i % 6, i < 6)
 
 
+def test_rows_without_an_id_link_with_nothing(spark):
+    rows = [(None, [1.0, 2.0]), (None, [1.0, 2.0]), (5, [1.0, 2.0]), (3, [2.0, 4.0]), (None, [9.0, -1.0])]
+    found = vectors.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(None, 0, None, True)] * 3 + [(5, 1, 3, False), (3, 1, 3, True)]))
+
+
 def test_pages_come_back_from_the_archives(spark, tmp_path):
     same = "<p>" + "é" * 800
     pages = [(1, "http://a/ b", same), (2, None, same), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (6, "u", "x" * 600_000)]
