@@ -75,6 +75,13 @@ def norm_enum(c: str | Column) -> Column:
     return F.lower(F.trim(col_(c)))
 
 
+def alike(c: str | Column = "region", collation: str = "UTF8_LCASE_RTRIM") -> Column:
+    """A text column that groups, joins and sorts by ``collation``: as given, whatever the case and
+    trailing spaces. Put in place of ``customers.region``, it makes one region of ``North`` and ``north ``
+    in every report by region; each shows one of the spellings."""
+    return F.collate(col_(c), collation)
+
+
 def income_tier(income: str | Column = "income", contiguous: bool = False) -> Column:
     """Income tier with inclusive bounds.
 

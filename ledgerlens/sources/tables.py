@@ -9,6 +9,7 @@ holds the raw lines of CSV files received later.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 MONEY = T.DecimalType(12, 2)
@@ -90,6 +91,21 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in SCHEMAS[name].fields])
 
 
+#: Bytes of a Parquet row group in which one account's rows are looked up.
+LOOKUP_GROUP = 8 << 20
+
+
+def write_by_account(txns: DataFrame, path: str, group_bytes: int = LOOKUP_GROUP) -> DataFrame:
+    """Write the feed in order of account and time into the new folder ``path`` and read it back.
+
+    Every file and row group then covers a narrow range of accounts, so a statement of one account
+    skips nearly all of them by their statistics. A busy account may fill many files.
+    """
+    order = [F.col("account_id").asc_nulls_first(), F.col("transaction_date").asc_nulls_first()]
+    txns.repartitionByRange(*order).sortWithinPartitions(*order).write.mode("error").option("parquet.block.size", group_bytes).parquet(path)
+    return txns.sparkSession.read.schema(txns.schema).parquet(path)
+
+
 class BankTables:
     """Lazy accessors for the bank tables under one folder."""
 
@@ -115,8 +131,6 @@ def apply_defaults(df: DataFrame, table: str) -> DataFrame:
     """Add the table's columns that ``df`` omits, with their defaults
     (a loan's status is current; any other column is NULL), in schema order.
     Columns ``df`` does have keep their values, NULLs included."""
-    from pyspark.sql import functions as F
-
     schema = SCHEMAS[table]
     defaults = DEFAULTS.get(table, {})
     cols = []
