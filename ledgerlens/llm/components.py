@@ -9,12 +9,14 @@ about as many rounds as the logarithm of the longest path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.texts import written
 
-#: A node that very many others link to is spread over this many join keys.
+#: A node that very many others link to, or a very large group, is spread over this many join keys.
 SALTS = 32
 
 
@@ -25,6 +27,20 @@ def with_lowest(links: DataFrame, lowest: DataFrame, on: str) -> DataFrame:
     return links.join(salted, (links[on] == salted["node"]) & (salt == salted["_salt"]), "left").drop("node", "_salt")
 
 
+def with_group_value(rows: DataFrame, group: str, combine: Callable[[Column | str], Column], value: str, spread: str,
+                     out: str) -> DataFrame:
+    """Adds ``out``: ``value`` over the rows with an equal ``group``, put together by ``combine`` (a sum or a
+    minimum, say). Nulls are equal.
+
+    Rows are combined per group and hash of ``spread`` first, and meet the results on both, so a group
+    of any size is dealt over ``SALTS`` keys.
+    """
+    salt = F.pmod(F.xxhash64(spread), F.lit(SALTS))
+    parts = rows.groupBy(F.col(group).alias("_group"), salt.alias("_salt")).agg(combine(value).alias("_part")) \
+        .select("_group", "_salt", combine("_part").over(Window.partitionBy("_group")).alias(out))
+    return rows.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (salt == F.col("_salt"))).drop("_group", "_salt")
+
+
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
     """``node, component`` for every node with a link, from links ``(a, b)``.
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import bpe, fingerprints, language_model, line_rules, merkle, packing, quality, secret_scan, simhash, toxicity, vector_codes, vectors, warc
+from ledgerlens.llm.components import with_group_value
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -125,7 +126,7 @@ def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding as a code of eight codebook entries, with its error and that of its label."""
     codes = vector_codes.encode_vectors(table(spark, folder, "embeddings"), carry=("label",))
-    return vector_codes.with_total(codes, "label", "error", "vec_id", "label_error").select(
+    return with_group_value(codes, "label", F.sum, "error", "vec_id", "label_error").select(
         "vec_id", "code", "error", "label_error", "codebooks_sha256")
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import connected_components, with_group_value
 from ledgerlens.llm.texts import map_texts, shingle_hashes, slices, written
 
 SHINGLE = 3
@@ -158,9 +158,9 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE, radius: int = RADIUS,
     groups = connected_components(fingerprint_links(prints, radius), "simhash_groups")
     labelled = first.join(groups.withColumnRenamed("node", "fingerprint"), "fingerprint", "left") \
         .withColumn("component", F.coalesce("component", "fingerprint"))
-    labels = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
+    labels = with_group_value(labelled, "component", F.min, "first", "fingerprint", "component_id")
     # Written, so that the join below meets two plain tables and can split a fingerprint that very many rows share.
-    labels = written(labelled.join(labels, "component").select("fingerprint", "component_id", F.col("component").alias("group")), "simhash_labels")
+    labels = written(labels.select("fingerprint", "component_id", F.col("component").alias("group")), "simhash_labels")
     return prints.join(labels, "fingerprint").select("doc_id", "fingerprint", "component_id", "group")
 
 
