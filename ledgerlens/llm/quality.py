@@ -162,7 +162,7 @@ def score_quality(docs: DataFrame, model: FactorisationMachine, metadata: Sequen
 
 
 def keep_good(docs: DataFrame, model: FactorisationMachine, least: float = KEEP) -> DataFrame:
-    """The rows that score ``least`` or more, with all columns."""
+    """The rows that score ``least`` or more, with all columns. Null and empty texts are scored as texts without words."""
     score = shared_score(docs, model)
     marked = docs.withColumn("_with_metadata", with_metadata(model.metadata)) if model.metadata else docs
     return keep_rows(marked, lambda texts: score(texts) >= least,

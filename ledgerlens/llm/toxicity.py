@@ -315,6 +315,6 @@ def toxic_spans(docs: DataFrame, model: ConditionalRandomField, least: float = 0
 
 
 def drop_toxic(docs: DataFrame, model: ConditionalRandomField, reject: float = REJECT) -> DataFrame:
-    """The rows that score below ``reject``, with all columns."""
+    """The rows that score below ``reject``, with all columns. Null and empty texts count as texts without toxic words."""
     score = shared_score(docs, model)
     return keep_rows(docs, lambda texts: score(texts) < reject)
