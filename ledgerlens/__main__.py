@@ -4,7 +4,8 @@
     python -m ledgerlens JOB TABLES_FOLDER OUTPUT_FOLDER [--master local[8]] [--format parquet|csv]
 
 TABLES_FOLDER holds customers.parquet, accounts.parquet, txns.parquet,
-loans.parquet and csv_drops.parquet. The result is written into the new
+loans.parquet and csv_drops.parquet, and for what is learnt from known
+anomalies planted_txns.parquet. The result is written into the new
 folder OUTPUT_FOLDER (an existing folder is an error).
 """
 
@@ -13,11 +14,12 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerlens.operators import approx, fraud, ledger, loads, model, quality, reports, segments, versions
-from ledgerlens.plans import generate, jobs, nightly, streams, views
+from ledgerlens.operators import (approx, clusters, fraud, fraud_cases, fraud_model, ledger, loads, model, quality, reports,
+                                  restatements, segments, versions)
+from ledgerlens.plans import facts, generate, jobs, nightly, streams, views
 
-MODULES = (approx, fraud, ledger, loads, model, quality, reports, segments, versions,
-           generate, jobs, nightly, streams, views)
+MODULES = (approx, clusters, fraud, fraud_cases, fraud_model, ledger, loads, model, quality, reports, restatements, segments,
+           versions, facts, generate, jobs, nightly, streams, views)
 
 
 def available_jobs() -> dict:
