@@ -4,12 +4,13 @@ Two fingerprints that differ in at most ``radius`` bits agree fully on at least
 two of ``radius + 2`` blocks of bits. So fingerprints are sharded by every pair
 of blocks, and each shard gets a BK-tree: a child hangs below its parent by
 their Hamming distance, and a search follows only the edges within the radius.
-A shard returns one link from each member to the smallest fingerprint it is
+A shard returns one link from each member to the first fingerprint it is
 connected to there, never all pairs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -26,8 +27,8 @@ SHINGLE = 3
 RADIUS = 3
 #: A larger shard is dealt out in parts of about this size, and every two parts meet in one tree.
 SHARD = 8192
-#: Points that a tree holds unsplit.
-LEAF = 64
+#: Points that the searches of one block may meet at a level of their trees.
+SEARCHED = 1 << 20
 
 
 def simhash(text: bytes, words: int = SHINGLE) -> int:
@@ -40,60 +41,60 @@ def simhash(text: bytes, words: int = SHINGLE) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(hashes)).tobytes(), "big", signed=True)
 
 
-class BkTree:
-    """A BK-tree over distinct 64-bit fingerprints that answers many searches at once."""
-
-    def __init__(self, points: np.ndarray):
-        self.points, self.leaves, self.children = points, {}, {}
-        waiting = [(0, np.arange(len(points)))]
-        while waiting:
-            node, members = waiting.pop()
-            if len(members) <= LEAF:
-                self.leaves[node] = members
-                continue
-            parent, rest = members[0], members[1:]
-            far = np.bitwise_count(points[rest] ^ points[parent])
-            edges = {}
-            for distance in np.unique(far).tolist():
-                edges[distance] = len(self.leaves) + len(self.children) + len(waiting) + len(edges) + 1
-            self.children[node] = (parent, edges)
-            waiting += [(child, rest[far == distance]) for distance, child in edges.items()]
-
-    def near(self, searched: np.ndarray, radius: int) -> np.ndarray:
-        """Which points lie within ``radius`` of any searched fingerprint."""
-        found, waiting = np.zeros(len(self.points), bool), [(0, searched)]
-        while waiting:
-            node, wanted = waiting.pop()
-            if node in self.leaves:
-                members = self.leaves[node]
-                for start in range(0, len(wanted), 4096):
-                    apart = np.bitwise_count(wanted[start:start + 4096, None] ^ self.points[members])
-                    found[members] |= (apart <= radius).any(axis=0)
-                continue
-            parent, edges = self.children[node]
-            far = np.bitwise_count(wanted ^ self.points[parent]).astype(int)
-            found[parent] |= (far <= radius).any()
-            for distance, child in edges.items():
-                if len(close := wanted[abs(far - distance) <= radius]):
-                    waiting.append((child, close))
-        return found
-
-
-def shard_links(points: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """A link from each fingerprint to the smallest one it is connected to here."""
-    if len(points) == 2:
-        close = np.bitwise_count(points[:1] ^ points[1:]) <= radius
-        return points[1:][close], points[:1][close]
-    tree, label = BkTree(points), np.full(len(points), -1)
-    for first in range(len(points)):
-        if label[first] < 0:
-            label[first], wave = first, points[first:first + 1]
-            while len(wave):
-                new = tree.near(wave, radius) & (label < 0)
-                label[new] = first
-                wave = points[new]
-    linked = label != np.arange(len(points))
-    return points[linked], points[label[linked]]
+class BkTrees:
+    """One BK-tree for each shard: a child hangs below its parent by their Hamming distance.
+
+    ``points`` are unsigned fingerprints, distinct within a shard, and ``starts`` the place of each shard's
+    first one, its root. All trees grow level by level at once. An edge is the number ``parent * 65 +
+    distance``, and edges are kept in order, so those within a radius lie next to each other.
+    """
+
+    def __init__(self, points: np.ndarray, starts: np.ndarray):
+        self.points, self.sizes = points, np.diff(np.append(starts, len(points)))
+        self.root = np.repeat(starts, self.sizes)
+        edges, children = [], []
+        members, below = np.arange(len(points)), self.root
+        while len(members):
+            first = np.diff(below, prepend=-1) != 0
+            heads = members[first]
+            edges.append(below[first])
+            children.append(heads)
+            parent = np.repeat(heads, np.diff(np.append(np.flatnonzero(first), len(members))))[~first]
+            members = members[~first]
+            below = parent * 65 + np.bitwise_count(points[members] ^ points[parent])
+            order = np.argsort(below, kind="stable")
+            members, below = members[order], below[order]
+        # The first level holds the roots, which hang below nothing.
+        edge, child = (np.concatenate([np.empty(0, np.int64), *level[1:]]) for level in (edges, children))
+        order = np.argsort(edge)
+        self.edge, self.child = edge[order], child[order]
+
+    def near(self, wanted: np.ndarray, radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Searches each wanted point in its shard's tree: pairs of places at most ``radius`` bits apart, level by level."""
+        node = self.root[wanted]
+        while len(wanted):
+            far = np.bitwise_count(self.points[wanted] ^ self.points[node]).astype(np.int64)
+            close = far <= radius
+            yield wanted[close], node[close]
+            first = np.searchsorted(self.edge, node * 65 + np.maximum(far - radius, 0))
+            count = np.searchsorted(self.edge, node * 65 + np.minimum(far + radius, 64), "right") - first
+            wanted = np.repeat(wanted, count)
+            node = self.child[np.repeat(first - np.cumsum(count) + count, count) + np.arange(len(wanted))]
+
+
+def shard_links(points: np.ndarray, starts: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """A link from each fingerprint to the first one of its shard that it is connected to there, as places."""
+    trees, label = BkTrees(points.view(np.uint64), starts), np.arange(len(points))
+    # Searches go in blocks, so that what they meet at one level stays small.
+    block = np.cumsum(np.repeat(trees.sizes, trees.sizes)) // SEARCHED
+    for wanted in np.split(np.arange(len(points)), np.flatnonzero(np.diff(block)) + 1):
+        for a, b in trees.near(wanted, radius):
+            while (label[a] != label[b]).any():
+                np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+                while (label[label] != label).any():
+                    label = label[label]
+    linked = np.flatnonzero(label != np.arange(len(points)))
+    return linked, label[linked]
 
 
 def block_keys(fingerprint: Column, radius: int) -> Column:
@@ -123,10 +124,10 @@ def fingerprint_links(fingerprints: DataFrame, radius: int = RADIUS, shard: int
             if rows is not None:  # the last shard may go on in the next batch
                 left = here[starts[-1]:] if len(starts) else here
                 here, starts = here[:len(here) - len(left)], starts[:-1]
-            ends = np.append(starts[1:], len(here))
-            found = [shard_links(here[a:b, 1], radius) for a, b in zip(starts, ends) if b - a > 1]
-            if found:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(side)) for side in zip(*found)], ["a", "b"])
+            if len(here):
+                points = np.ascontiguousarray(here[:, 1])
+                yield pa.RecordBatch.from_arrays([pa.array(points[side]) for side in shard_links(points, starts, radius)],
+                                                 ["a", "b"])
 
     return dealt.repartition("shard").sortWithinPartitions("shard", "fingerprint").mapInArrow(run, "a long, b long")
 
