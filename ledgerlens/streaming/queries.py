@@ -8,7 +8,7 @@ repeats rows, and writes its results to a table as they change:
 * odd-hour alerts are judged row by row and go to an exactly-once file sink;
 * balances and monthly cash flow are streaming aggregations (state kept per
   account or month) whose updated rows go to a change log;
-* the ingest keeps the newest version per transaction_id;
+* the ingest upserts the newest version per transaction_id into a table;
 * rapid-fire alerts and burst clusters depend on nearby rows of the same
   account, possibly late ones: each micro-batch appends its rows to a
   history log and recomputes each touched account only from the earliest
@@ -28,9 +28,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import fraud, reports, versions
+from ledgerlens.operators import fraud, reports
 from ledgerlens.sources.tables import TXNS
 from ledgerlens.streaming import changelog as L
+from ledgerlens.streaming.current import current_txns, upsert_txns
 
 TXN_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TXNS.fields)
 
@@ -105,11 +106,10 @@ def stream_txn_ingest(spark: SparkSession, source: str, root: str, **kw) -> Data
     """Current version of every transaction: a correction arriving later
     replaces the original, an exact repeat changes nothing."""
     def batch(df: DataFrame, batch_id: int) -> None:
-        L.write_batch(versions.latest_txn_versions(df), root, "changes", batch_id)
+        upsert_txns(df, root, batch_id)
 
     _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
-    log = L.read_log(spark, root, "changes")
-    return versions.latest_txn_versions(log.drop("batch_id"))
+    return current_txns(spark, root)
 
 
 # --------------------------------------------------------------------------- per-account recompute
@@ -213,7 +213,9 @@ def stream_burst_clusters(spark: SparkSession, source: str, root: str, span_minu
             F.timestamp_add("SECOND", F.lit(-span), F.min("transaction_date")).alias("cut"))
         L.write_batch(cuts, root, "touched", batch_id)
         history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
-        mine = history.join(cuts, "account_id")
+        # No account needs older rows, so files and row groups that end before are left out.
+        oldest = cuts.agg(F.timestamp_add("SECOND", F.lit(-span), F.min("cut")).cast("string")).first()[0]
+        mine = history.where(F.col("transaction_date") >= F.lit(oldest).cast("timestamp_ntz")).join(cuts, "account_id")
         context = mine.where(F.col("transaction_date") >= F.timestamp_add("SECOND", F.lit(-span), F.col("cut")))
         members = (fraud.burst_clusters(context.drop("cut"), minutes=span_minutes)
                    .join(cuts, "account_id")

@@ -8,8 +8,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import fraud, reports, versions
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import TXNS, read_table
 from ledgerlens.streaming import queries as Q
+from ledgerlens.streaming.current import current_txns, month_versions, upsert_txns
 from tests.conftest import rows_of
 
 N_FILES = 6
@@ -104,3 +105,28 @@ def test_late_debit_revises_gaps_and_completes_a_burst(spark, tmp_path):
     assert rapid == [(2, 10), (4, 6), (5, 10), (6, 6)]
     burst = sorted(r.transaction_id for r in Q.stream_burst_clusters(spark, str(src), burst_root).collect())
     assert burst == [3, 4, 6]
+
+
+def test_ingested_table_holds_one_row_per_transaction_after_each_batch(spark, tmp_path):
+    import datetime as dt
+    from decimal import Decimal
+    arrived = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    january, march = dt.datetime(2024, 1, 5), dt.datetime(2024, 3, 5)
+    root = str(tmp_path)
+
+    def batch(number, *rows):
+        made = [(i, 7, at, Decimal(x), "dining", "purchase", arrived + dt.timedelta(days=day)) for i, at, x, day in rows]
+        upsert_txns(spark.createDataFrame(made, TXNS), root, number)
+        return sorted((r.transaction_id, r.transaction_date, str(r.amount)) for r in current_txns(spark, root).collect())
+
+    # Made-up feed: a repeat, an undated row, then corrections that move rows to another month.
+    assert batch(0, (1, january, "-1.00", 0), (1, january, "-1.00", 0), (2, march, "-2.00", 0), (3, None, "-3.00", 0)) \
+        == [(1, january, "-1.00"), (2, march, "-2.00"), (3, None, "-3.00")]
+    before = month_versions(spark, root)
+    second = [(1, march, "-9.00"), (2, march, "-2.00"), (3, None, "-3.00")]
+    assert batch(1, (1, march, "-9.00", 1)) == second
+    after = month_versions(spark, root)
+    assert set(after) == {"2024-03", "undated"} and after["undated"] == before["undated"]
+    assert batch(1, (1, march, "-9.00", 1)) == second  # the same batch once more, as after a failure
+    assert batch(2, (1, january, "-5.00", 0)) == second  # an older version comes late
+    assert batch(3) == second
