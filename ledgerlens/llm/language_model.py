@@ -112,8 +112,9 @@ def count_ngrams(chunks: DataFrame, shards: int) -> DataFrame:
                 for order, (keys, places) in ngrams(*coded).items():
                     counts = np.bincount(places[learn], minlength=len(keys)).astype(np.uint32)
                     shard = keys >> bits if shards > 1 else np.zeros(len(keys), np.uint64)
-                    ends = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
-                    parts = [(s, a, b) for s, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+                    # Only shards that the chunk has n-grams for, so its work does not grow with their number.
+                    starts = np.flatnonzero(np.append(True, np.diff(shard) > 0)) if len(keys) else np.empty(0, int)
+                    parts = list(zip(shard[starts].tolist(), starts, np.append(starts[1:], len(keys))))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([order] * len(parts), pa.int32()), pa.array([s for s, _, _ in parts], pa.int32()),
                          pa.array([row["chunk"]] * len(parts), pa.int64()),
