@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +42,15 @@ def with_group_value(rows: DataFrame, group: str, combine: Callable[[Column | st
     return rows.join(parts, F.col(group).eqNullSafe(F.col("_group")) & (salt == F.col("_salt"))).drop("_group", "_salt")
 
 
+def join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``label`` holds for each place the first one it is connected to; the result also knows the links ``a, b``."""
+    while (label[a] != label[b]).any():
+        np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
+        while (label[label] != label).any():
+            label = label[label]
+    return label
+
+
 def connected_components(links: DataFrame, name: str = "components") -> DataFrame:
     """``node, component`` for every node with a link, from links ``(a, b)``.
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from ledgerlens.llm.components import connected_components, with_group_value
+from ledgerlens.llm.components import connected_components, join_labels, with_group_value
 from ledgerlens.llm.texts import map_texts, shingle_hashes, slices, written
 
 SHINGLE = 3
@@ -89,10 +89,7 @@ def shard_links(points: np.ndarray, starts: np.ndarray, radius: int) -> tuple[np
     block = np.cumsum(np.repeat(trees.sizes, trees.sizes)) // SEARCHED
     for wanted in np.split(np.arange(len(points)), np.flatnonzero(np.diff(block)) + 1):
         for a, b in trees.near(wanted, radius):
-            while (label[a] != label[b]).any():
-                np.minimum.at(label, np.maximum(label[a], label[b]), np.minimum(label[a], label[b]))
-                while (label[label] != label).any():
-                    label = label[label]
+            label = join_labels(label, a, b)
     linked = np.flatnonzero(label != np.arange(len(points)))
     return linked, label[linked]
 

@@ -12,6 +12,7 @@ lengths have no cosine, so each length has pivots and cells of its own.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -20,13 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.components import connected_components
+from ledgerlens.llm.components import connected_components, join_labels
 from ledgerlens.llm.texts import written
 
 COSINE = 0.9
 PIVOTS = 16
-#: Vectors on either side of a block.
+#: Vectors on either side of a block when the table holds no more than these.
 BLOCK = 4096
+#: Bytes of vectors on either side of a block, at most.
+BLOCK_BYTES = 64 << 20
+#: Pairs that a block compares at once.
+COMPARED = 1 << 22
 
 
 def usable(vector: str) -> str:
@@ -41,9 +46,21 @@ def unit(batch: pa.RecordBatch, column: str) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def join_block(home: np.ndarray, visitors: np.ndarray, cosine: float) -> np.ndarray:
-    """Which home vectors and visitors are close, as a matrix."""
-    return np.concatenate([home[i:i + 512] @ visitors.T >= cosine for i in range(0, len(home), 512)])
+def block_side(rows: int, vector_bytes: int) -> int:
+    """How many vectors stand on either side of a block in a table of ``rows``.
+
+    A vector is copied once for each block of its stripe. The side grows with the square root of the
+    rows, and so do the copies, until a side holds ``BLOCK_BYTES``.
+    """
+    return max(1, min(max(BLOCK, math.isqrt(rows * BLOCK)), BLOCK_BYTES // vector_bytes))
+
+
+def close_pairs(home: np.ndarray, visitors: np.ndarray, cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of home vectors and visitors that are close, in parts."""
+    step = max(1, COMPARED // len(visitors))
+    for start in range(0, len(home), step):
+        i, j = np.nonzero(home[start:start + step] @ visitors.T >= cosine)
+        yield i + start, j
 
 
 def link_vectors(vectors: DataFrame, cosine: float = COSINE, vec_id: str = "vec_id",
@@ -116,9 +133,12 @@ def place(classes: DataFrame, pivots: dict[int, tuple[int, np.ndarray]], cosine:
 
 def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
     """Per block and vector: ``n`` links found there, and ``low``, the smallest id it is connected to."""
-    counts = placed.select("home", F.explode("visits").alias("cell")).groupBy("cell") \
-        .agg(F.count("*").alias("visitors"), F.sum((F.col("home") == F.col("cell")).cast("int")).alias("members")).collect()
-    stripes = [(r["cell"], (-(-r["members"] // BLOCK) or 1, -(-r["visitors"] // BLOCK))) for r in counts]
+    counts = placed.select("home", F.octet_length("unit").alias("bytes"), F.explode("visits").alias("cell")).groupBy("cell") \
+        .agg(F.count("*").alias("visitors"), F.sum((F.col("home") == F.col("cell")).cast("int")).alias("members"),
+             F.max("bytes").alias("bytes")).collect()
+    total = sum(r["members"] for r in counts)
+    sides = [block_side(total, r["bytes"]) for r in counts]
+    stripes = [(r["cell"], (-(-r["members"] // side) or 1, -(-r["visitors"] // side))) for r, side in zip(counts, sides)]
     of = F.broadcast(placed.sparkSession.createDataFrame(stripes, "cell int, of struct<members:int,visitors:int>"))
 
     def stripe(count):
@@ -141,25 +161,20 @@ def join_cells(placed: DataFrame, cosine: float) -> DataFrame:
         if not len(x) or not len(y):
             return empty
         ids, other = (t.column("id").to_numpy() for t in (home, visit))
-        close = join_block(x, y, cosine)
-        close[ids[:, None] == other] = False
-        own = visit.column("own").to_numpy()
+        copies, other_copies = (t.column("copies").to_numpy() for t in (home, visit))
+        everyone, places = np.unique(np.concatenate([ids, other]), return_inverse=True)
+        place, other_place = np.split(places, [len(ids)])
         # Two vectors of one cell meet twice, once from either side; others meet once and count for both.
-        n = np.concatenate([close @ visit.column("copies").to_numpy(), home.column("copies").to_numpy() @ (close & ~own)])
-        low, low_other = ids.copy(), other.copy()
-        rows, columns = close.any(axis=1), close.any(axis=0)
-        close, most = close[rows][:, columns], np.iinfo(np.int64).max
-        a, b = low[rows], low_other[columns]
-        while close.size:  # the smallest id spreads over the links of the block
-            new_b = np.minimum(b, np.where(close, a[:, None], most).min(axis=0))
-            new_a = np.minimum(a, np.where(close, new_b, most).min(axis=1))
-            if (new_a == a).all() and (new_b == b).all():
-                break
-            a, b = new_a, new_b
-        low[rows], low_other[columns] = a, b
-        linked = np.concatenate([rows, columns])
-        return pa.table({"id": np.concatenate([ids, other])[linked], "n": n[linked].astype(np.int64),
-                         "low": np.concatenate([low, low_other])[linked]})
+        foreign = ~visit.column("own").to_numpy()
+        n, label, linked = np.zeros(len(everyone)), np.arange(len(everyone)), np.zeros(len(everyone), bool)
+        for i, j in close_pairs(x, y, cosine):
+            apart = ids[i] != other[j]
+            i, j = i[apart], j[apart]
+            n += np.bincount(place[i], other_copies[j], len(everyone))
+            n += np.bincount(other_place[j], copies[i] * foreign[j], len(everyone))
+            label = join_labels(label, place[i], other_place[j])
+            linked[place[i]] = linked[other_place[j]] = True
+        return pa.table({"id": everyone[linked], "n": n[linked].astype(np.int64), "low": everyone[label[linked]]})
 
     empty = pa.table({k: pa.array([], pa.int64()) for k in ("id", "n", "low")})
     return members.unionByName(visitors).groupBy("cell", "a", "b").applyInArrow(join, "id long, n long, low long")

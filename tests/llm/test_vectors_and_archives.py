@@ -31,6 +31,25 @@ def test_links_equal_brute_force(spark):
     assert vectors.link_vectors(table.limit(0)).count() == 0
 
 
+def test_blocks_of_any_size_find_the_same_links(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    rows = [(i, v.tolist()) for i, v in enumerate(random.normal(size=(400, 4)))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
+    whole = sorted(map(tuple, vectors.link_vectors(table).collect()))
+    monkeypatch.setattr(vectors, "BLOCK", 2)
+    assert vectors.block_side(400, 32) == 28
+    assert sorted(map(tuple, vectors.link_vectors(table).collect())) == whole
+    assert sum(n for _, n, _, _ in whole) > 400
+
+
+def test_copies_grow_with_the_square_root_of_the_rows():
+    def copies(rows):
+        return rows / vectors.block_side(rows, 64 * 8)
+
+    assert copies(1_000_000) / copies(10_000) < 11
+    assert vectors.block_side(10 ** 12, 64 * 8) * 64 * 8 <= vectors.BLOCK_BYTES
+
+
 def test_every_length_of_vectors_has_its_links(spark):
     random = np.random.default_rng(4)
     vectors_of = {size: random.normal(size=(6, size)) for size in (3, 8, 5)}
