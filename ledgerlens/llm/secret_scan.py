@@ -15,7 +15,6 @@ import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
-from itertools import chain
 
 import pyarrow as pa
 import xxhash
@@ -48,9 +47,13 @@ WRAPPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|"
 LEAST = 19
 #: ASCII characters in UTF-16, of either byte order.
 WIDE = re.compile(rb"(?:[\x01-\x7f]\x00){4,}|(?:\x00[\x01-\x7f]){4,}")
-#: A compressed layer of more bytes than this is scanned in pieces of this size, each with the end of the one before it.
+#: Compressed layers are read in pieces of at least so many bytes.
 PIECE = 1 << 20
-OVERLAP = 1 << 16
+#: Places that no secret and no encoded run crosses, in this text or below its layers: signs that neither can hold, blank
+#: lines, and a blank before two words that are too short to be a value or base64.
+BREAK = re.compile(rb"[!#$&()*,;<>?@\[\]^`{|}~]\0?|\0\0+|\n[ \t]*\r?\n|(?<=[^\s]) (?=[A-Za-z]{1,7}\s[A-Za-z]{1,7} )")
+#: What stands for the secrets of a kind that lie inside a compressed layer.
+STAND_INS = {"assign": "token=" + "x" * 8, "access": "AKIA" + "X" * 12, "hex": "0" * 32}
 
 Span = tuple[int, int, str]
 #: Encoded runs as (start, end, what they stand for).
@@ -99,38 +102,57 @@ def unpacked(data: bytes) -> Iterator[bytes]:
     yield data
 
 
+def last_break(part: bytes) -> int:
+    """The end of the last break, 0 without one. Most lie near the end of the part."""
+    for start in (max(0, len(part) - 4096), 0):
+        if ends := [m.end() for m in BREAK.finditer(part, start)]:
+            return ends[-1]
+    return 0
+
+
+def cut(parts: Iterable[bytes]) -> Iterator[bytes]:
+    """The same bytes in pieces that end at a break, so that what is found in each is all that the whole holds.
+    A piece goes on for as long as there is no break."""
+    held, size = [], 0
+    for part in parts:
+        end = last_break(part) if size + len(part) >= PIECE else 0
+        if end:
+            yield b"".join([*held, part[:end]])
+            held, size, part = [], 0, part[end:]
+        held.append(part)
+        size += len(part)
+    yield b"".join(held)
+
+
 def unpack(data: bytes) -> str:
     """The text of data, out of all compressed layers around it.
 
-    A layer that is larger than a piece is never held whole. Of each kind of secrets in it one stands for
-    the layer; more would not matter, because any of them marks the whole run that holds the layer.
+    The text around a layer can only go on in its first and last piece. Those between them are not held: for the
+    secrets found there, one of each kind stands in the text, because any of them marks the whole run that holds the layer.
     """
     met = set()
     while is_packed(data) and data not in met:
         met.add(data)
-        pieces, first = unpacked(data), b""
-        for piece in pieces:
-            first += piece
-            if len(first) > PIECE:
-                return samples(chain([first], pieces))
-        data = first
+        pieces = cut(unpacked(data))
+        first = next(pieces)
+        if not is_packed(first):
+            return "\n\n".join([as_text(first), *rest(pieces)])
+        data = b"".join([first, *pieces])
     return as_text(data)
 
 
-def samples(pieces: Iterable[bytes]) -> str:
-    """One secret of each kind that the pieces hold. A piece that comes again is scanned once."""
-    found, met, end = {}, set(), b""
+def rest(pieces: Iterator[bytes]) -> list[str]:
+    """A secret for each kind that the pieces before the last one hold, and the last piece. Equal pieces are scanned once."""
+    found, met, last = set(), set(), next(pieces, None)
+    if last is None:
+        return []
     for piece in pieces:
-        piece = end + piece
-        end, key = piece[-OVERLAP:], xxhash.xxh3_128_digest(piece)
-        if key not in met:
+        key = xxhash.xxh3_128_digest(last)
+        if key not in met and len(found) < len(KINDS):
             met.add(key)
-            text = as_text(piece)
-            for start, stop, kind in find_secrets(text)[1]:
-                found.setdefault(kind, text[start:stop])
-        if len(found) == len(KINDS):
-            break
-    return "\n".join(found.values())
+            found.update(kind for _, _, kind in find_secrets(as_text(last))[1])
+        last = piece
+    return [*(STAND_INS[kind] for kind in KINDS if kind in found), as_text(last)]
 
 
 def as_text(data: bytes) -> str:

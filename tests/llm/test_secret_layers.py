@@ -39,6 +39,21 @@ def test_layers_of_any_size_are_scanned_to_their_end():
         assert secret_scan.redact(hidden(gzip.compress(text))) == "a [secret] b"
 
 
+def test_a_layer_gives_the_same_whatever_its_size():
+    """Secrets that go on outside the layer, in long encoded runs and below further compression; all made up for the test."""
+    random.seed(2)
+    noise = random.randbytes(1_500_000)
+    run = base64.b64encode(b"lorem, ipsum; " * 80_000 + SECRET + b" dolor")
+    for filler in (b"", b"lorem ipsum, dolor\n" * 200_000):
+        value = base64.b64encode(gzip.compress(filler + b"(token")).decode()
+        assert secret_scan.redact(f"a {value}%3Dhunter2hunter2 b") == "a [secret] b"
+        assert secret_scan.redact(hidden(gzip.compress(filler + b" " + run + b" " + filler))) == "a [secret] b"
+        packed = gzip.compress((noise if filler else b"") + b"\n\n" + SECRET)
+        assert secret_scan.redact(hidden(gzip.compress(packed))) == "a [secret] b"
+        text = hidden(gzip.compress(filler + b"nothing here"))
+        assert secret_scan.redact(text) == text
+
+
 def test_deeply_nested_escapes_take_little_time():
     began = time.perf_counter()
     for run in ("%" + "25" * 50_000 + "3D", "\\" + "u005c" * 20_000 + "u003d"):
