@@ -7,18 +7,18 @@ whole minutes (truncated) since the account's previous debit, debits ordered
 by date (undated first), transaction_id, loaded_at. Every feed row counts as
 given, exact repeats and corrections included.
 
-No step orders the rows of an account: gaps are taken between instants within
-a day (``ledgerlens.operators.split``).
+No step orders all rows of an account: gaps are taken within a day, where the
+last debits of the day before are repeated.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.rules import income_tier, month_label, norm_enum, ratio_half_up
+from ledgerlens.functions.rules import epoch_seconds, income_tier, month_label, norm_enum, ratio_half_up
 from ledgerlens.operators import split as S
 from ledgerlens.sources.tables import bank_tables
 
@@ -40,19 +40,16 @@ def _is_odd_hour_purchase():
     return (norm_enum("transaction_type") == "purchase") & F.hour("transaction_date").between(1, 4)
 
 
-def debit_moments(rows: DataFrame, copies: str | None = None) -> DataFrame:
+def debit_moments(rows: DataFrame) -> DataFrame:
     """Per non-NULL account with debits, in cents: their number ``_n``, their sum ``_sum``, and ``_spread``,
-    the square of their number times the standard deviation. ``copies`` names the column that tells how
-    often a row counts.
+    the square of their number times the standard deviation.
 
     These are whole numbers, which add up alike in any order. ``_about`` is the spread as a rounded
     number, for accounts whose spread has more than the 38 digits of a decimal.
     """
-    times = F.lit(1) if copies is None else F.col(copies)
     sums = rows.where(F.col("account_id").isNotNull() & _is_debit()).groupBy("account_id").agg(
-        F.sum(times).cast("decimal(18,0)").alias("_n"), F.sum(_cents() * times.cast("decimal(12,0)")).alias("_sum"),
-        F.sum((_cents() * _cents()).cast("decimal(24,0)") * times.cast("decimal(4,0)" if copies is None else "decimal(12,0)"))
-        .alias("_squares"))
+        F.count(F.lit(1)).cast("decimal(18,0)").alias("_n"), F.sum(_cents()).alias("_sum"),
+        F.sum((_cents() * _cents()).cast("decimal(24,0)")).alias("_squares"))
     rounded = F.col("_n").cast("double") * F.col("_squares").cast("double") - F.pow(F.col("_sum").cast("double"), 2)
     exact = F.try_subtract(F.try_multiply("_n", "_squares"), F.try_multiply("_sum", "_sum"))
     return sums.select("account_id", "_n", "_sum", exact.alias("_spread"), rounded.alias("_about"))
@@ -75,33 +72,44 @@ def _counted(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_k"))
 
 
-def _with_gaps(counted: DataFrame) -> DataFrame:
+def _with_gaps(counted: DataFrame, minutes: int) -> DataFrame:
     """``counted`` rows with ``_gaps``: for debits, the whole minutes since the account's previous debit
-    and how many of the copies have that gap.
+    and how many of the copies have that gap. Gaps of more than ``minutes`` may be missing or too long.
 
-    The first debit of an instant follows the account's previous instant. Every other one there, its own
-    copies included, follows at gap 0; undated debits have no gap.
+    Rows are put in order within a day, into which debits that are near enough to its start are copied.
+    The first copy of a row follows another row, the others follow it at gap 0; undated debits have no
+    gap, so they may lie in any day.
     """
+    at, reach = epoch_seconds("transaction_date"), 60 * (minutes + 1)
+    width = max(S.DAY_SECONDS, reach)
+
+    def day(seconds: Column) -> Column:
+        return F.floor(seconds / width).cast("long")
+
     others = [c for c in counted.columns if c not in ("account_id", "transaction_date", "transaction_id", "loaded_at", "_k")]
-    heads = S.instant_heads(counted.where(_is_debit()), "account_id", "transaction_date", ["transaction_id", "loaded_at", *others])
-    rows = S.join_back(counted, heads, ["account_id", "transaction_date"], "left")
-    first = F.coalesce(F.struct("transaction_id", "loaded_at", *others).eqNullSafe(F.col("_head")), F.lit(False))
+    until = F.when(_is_debit(), day(at + reach)).otherwise(day(at))
+    own = F.coalesce(day(at), "transaction_id", F.lit(0))
+    near = counted.withColumn("_day", F.explode(F.sequence(own, F.coalesce(until, own))))
+    before = Window.partitionBy("account_id", "_day").orderBy("transaction_date", "transaction_id", "loaded_at", *others) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last(F.when(_is_debit(), F.col("transaction_date")), ignorenulls=True).over(before)
+    rows = near.withColumn("_prev", previous).where(F.col("_day") == own)
 
-    def gap(minutes: Column, copies: Column) -> Column:
-        return F.struct(minutes.cast("long").alias("minutes"), copies.cast("long").alias("copies"))
+    def gap(length: Column, copies: Column) -> Column:
+        return F.struct(length.cast("long").alias("minutes"), copies.cast("long").alias("copies"))
 
-    gaps = F.array(gap(F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")), first.cast("int")),
-                   gap(F.when(F.col("transaction_date").isNotNull(), 0), F.col("_k") - first.cast("int")))
-    return rows.withColumn("_gaps", F.when(_is_debit(), gaps)).drop("_head", "_prev")
+    gaps = F.array(gap(F.timestamp_diff("MINUTE", F.col("_prev"), F.col("transaction_date")), F.lit(1)),
+                   gap(F.when(F.col("transaction_date").isNotNull(), 0), F.col("_k") - 1))
+    return rows.withColumn("_gaps", F.when(_is_debit(), gaps)).drop("_day", "_prev")
 
 
 def _flagged(txns: DataFrame, debits_only: bool = False, minutes: int = 15) -> DataFrame:
     """Combined view with loaded_at kept (for ordering by callers)."""
-    rows = _counted(txns.where(F.col("account_id").isNotNull()).select(*FLAG_COLUMNS[:-1], "loaded_at"))
+    rows = txns.where(F.col("account_id").isNotNull()).select(*FLAG_COLUMNS[:-1], "loaded_at")
     outlier = _is_debit() & _is_outlier() if debits_only else _is_outlier()
     by_row = F.when(outlier, OUTLIER).when(_is_odd_hour_purchase(), ODD_HOUR)
     rapid = F.aggregate("_gaps", F.lit(0).cast("long"), lambda n, g: n + F.when(g["minutes"] <= minutes, g["copies"]).otherwise(0))
-    labelled = _with_gaps(rows).join(debit_moments(rows, "_k"), "account_id").select(
+    labelled = _with_gaps(_counted(rows), minutes).join(debit_moments(rows).hint("shuffle_hash"), "account_id").select(
         *FLAG_COLUMNS[:-1], "loaded_at", F.coalesce(by_row, F.lit(RAPID_FIRE)).alias("fraud_flag"),
         F.when(by_row.isNotNull(), F.col("_k")).otherwise(F.coalesce(rapid, F.lit(0))).alias("_k"))
     return S.repeat_rows(labelled, "_k")
@@ -155,7 +163,7 @@ def rapid_fire_debits(txns: DataFrame, max_minutes: int = 15, sort: bool = True)
     flagged)."""
     debits = (txns.where(_is_debit())
               .select("transaction_id", "account_id", "transaction_date", "amount", "loaded_at"))
-    found = _with_gaps(_counted(debits)).withColumn("_gap", F.explode("_gaps")).where(F.col("_gap.minutes") <= max_minutes)
+    found = _with_gaps(_counted(debits), max_minutes).withColumn("_gap", F.explode("_gaps")).where(F.col("_gap.minutes") <= max_minutes)
     out = S.repeat_rows(found.select("transaction_id", "account_id", "transaction_date", "amount",
                                      F.col("_gap.minutes").alias("minutes_since_last"), F.col("_gap.copies").alias("_k")), "_k")
     out = out.withColumn("fraud_flag", F.lit(FLAG_PREFIX + RAPID_FIRE))

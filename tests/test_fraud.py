@@ -105,3 +105,20 @@ def test_hot_instant_copies_sliced_equals_plain(spark):
     gaps = [r.minutes_since_last for r in FR.rapid_fire_debits(df).collect()
             if r.transaction_date == t0]
     assert sorted(gaps) == [0] * 159 + [3]
+
+
+def test_gaps_reach_over_midnight(spark):
+    night = dt.datetime(2024, 3, 4)
+    rows = [(1, 1, night - dt.timedelta(minutes=8), Decimal("-5.00"), "x", "purchase"),
+            (2, 1, night + dt.timedelta(minutes=7, seconds=59), Decimal("-5.00"), "x", "purchase"),
+            (3, 1, night + dt.timedelta(days=3), Decimal("-5.00"), "x", "purchase"),
+            (4, None, night + dt.timedelta(minutes=1), Decimal("-5.00"), "x", "purchase"), (5, 1, None, Decimal("-5.00"), "x", "purchase")]
+    found = {m: [(r.transaction_id, r.minutes_since_last) for r in FR.rapid_fire_debits(_tx(spark, rows), m).collect()] for m in (14, 15, 5000)}
+    assert found == {14: [], 15: [(2, 15)], 5000: [(2, 15), (3, 4312)]}
+
+
+def test_the_feed_is_shuffled_a_few_times_only(spark):
+    """Once to count copies, once by day, once for the account's statistics and once more for flagged rows; statistics are small."""
+    t0 = dt.datetime(2024, 3, 3, 10)
+    flags = FR.fraud_flags(_tx(spark, [(1, 1, t0, Decimal("-5.00"), "x", "purchase")]))
+    assert flags._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
