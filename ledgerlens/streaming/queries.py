@@ -16,7 +16,8 @@ repeats rows, and writes its results to a table as they change:
 * the combined fraud view depends on account-wide statistics, so each
   micro-batch recomputes the accounts it touched over their history. All
   recomputation uses the batch operators (sliced, so a busy account stays
-  parallel).
+  parallel). Where rows are joined to one value per account, a task keeps
+  these values in memory and never sorts the rows of a busy account.
 
 After all rows have arrived, each query's table equals its batch query.
 """
@@ -151,7 +152,7 @@ def _current_suffix_results(spark: SparkSession, root: str) -> DataFrame:
     results = L.read_log(spark, root, "results")
     nxt = _superseded_cut(L.read_log(spark, root, "touched"))
     cond = [results["account_id"].eqNullSafe(nxt["account_id"]), results["batch_id"] == nxt["batch_id"]]
-    joined = results.join(nxt, cond, "left").drop(nxt["account_id"]).drop(nxt["batch_id"])
+    joined = results.join(nxt.hint("shuffle_hash"), cond, "left").drop(nxt["account_id"]).drop(nxt["batch_id"])
     keep = (F.coalesce(F.col("_next_full"), F.lit(0)) == 0) & (
         F.col("_next_cut").isNull() | (F.col("transaction_date") < F.col("_next_cut")))
     return joined.where(keep).drop("batch_id", "_next_cut", "_next_full")
@@ -178,7 +179,7 @@ def stream_rapid_fire_flags(spark: SparkSession, source: str, root: str, **kw) -
                      .otherwise(F.min("transaction_date")).alias("cut")))
         L.write_batch(cuts, root, "touched", batch_id)
         history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
-        c = cuts.withColumnRenamed("account_id", "_acc")
+        c = cuts.withColumnRenamed("account_id", "_acc").hint("shuffle_hash")
         mine = history.join(c, history["account_id"].eqNullSafe(c["_acc"])).drop("_acc")
         after = F.col("cut").isNull() | (F.col("transaction_date") >= F.col("cut"))
         context = mine.where(after).drop("cut")
@@ -215,10 +216,11 @@ def stream_burst_clusters(spark: SparkSession, source: str, root: str, span_minu
         history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
         # No account needs older rows, so files and row groups that end before are left out.
         oldest = cuts.agg(F.timestamp_add("SECOND", F.lit(-span), F.min("cut")).cast("string")).first()[0]
-        mine = history.where(F.col("transaction_date") >= F.lit(oldest).cast("timestamp_ntz")).join(cuts, "account_id")
+        mine = history.where(F.col("transaction_date") >= F.lit(oldest).cast("timestamp_ntz")) \
+            .join(cuts.hint("shuffle_hash"), "account_id")
         context = mine.where(F.col("transaction_date") >= F.timestamp_add("SECOND", F.lit(-span), F.col("cut")))
         members = (fraud.burst_clusters(context.drop("cut"), minutes=span_minutes)
-                   .join(cuts, "account_id")
+                   .join(cuts.hint("shuffle_hash"), "account_id")
                    .where(F.col("transaction_date") >= F.col("cut"))
                    .select("transaction_id", "account_id", "transaction_date", "amount"))
         L.write_batch(members, root, "results", batch_id)
