@@ -118,14 +118,16 @@ def stream_txn_ingest(spark: SparkSession, source: str, root: str, **kw) -> Data
 def _recompute_stream(spark: SparkSession, source: str, root: str,
                       compute: Callable[[DataFrame], DataFrame], **kw) -> DataFrame:
     """Each micro-batch appends its rows to the history and recomputes the
-    accounts it touched over their whole history so far."""
+    accounts it touched over their whole history so far. Only rows of earlier
+    batches are looked up by account; those of the batch all count."""
     def batch(df: DataFrame, batch_id: int) -> None:
         L.write_batch(df, root, "history", batch_id)
         touched = df.select("account_id").distinct()
         L.write_batch(touched, root, "touched", batch_id)
-        history = L.read_log(spark, root, "history", upto=batch_id).drop("batch_id")
-        cond = history["account_id"].eqNullSafe(touched["account_id"])
-        affected = history.join(touched, cond, "left_semi")
+        new = L.read_log(spark, root, "history", upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+        earlier = L.read_log(spark, root, "history", TXN_DDL, upto=batch_id - 1).drop("batch_id")
+        cond = earlier["account_id"].eqNullSafe(touched["account_id"])
+        affected = earlier.join(touched.hint("shuffle_hash"), cond, "left_semi").unionByName(new)
         L.write_batch(compute(affected), root, "results", batch_id)
 
     _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
