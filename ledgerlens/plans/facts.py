@@ -43,8 +43,13 @@ def transaction_facts(txns: DataFrame, accounts: DataFrame, history: DataFrame)
 
 
 def changes(name: str, before: DataFrame, after: DataFrame, key: str) -> DataFrame:
-    """One row per added row, and per value that differs between two states of a table with unique keys."""
+    """One row per added row, and per value that differs between two states of a table with unique keys.
+
+    ``after`` need not hold rows that are the same in both. Only the rows of ``before`` whose key is in
+    ``after`` are put in order and compared; a task keeps these keys in memory to pick them.
+    """
     columns = [f for f in after.schema.fields if f.name not in (key, "loaded_at")]
+    before = before.join(after.select(key).hint("shuffle_hash"), key, "left_semi")
 
     def text(side: str, field) -> Column:
         value = F.col(f"{side}.{field.name}")
@@ -73,5 +78,5 @@ def load_change_log_job(spark: SparkSession, base: str) -> DataFrame:
     before = {"customers": t.customers, "accounts": t.accounts, "txns": t.txns, "loans": t.loans}
     state = I.ingest(spark, state_dir(spark, "load_bank_csv", base), before, t.csv_drops, tuple(I.TARGETS))
     before["txns"] = latest_txn_versions(t.txns)
-    log = [changes(k, before[target.table], I.current_rows(state[k], k), target.key) for k, target in I.TARGETS.items()]
+    log = [changes(k, before[target.table], I.current_rows(I.from_drops(state[k]), k), target.key) for k, target in I.TARGETS.items()]
     return write_table(spark, reduce(DataFrame.unionByName, log), "load_change_log")

@@ -96,3 +96,11 @@ def test_changes_lead_from_one_state_to_the_next(spark, sf0001):
                          for c in target.columns if c != "loaded_at" and old[key][c] != new[c]}
             assert mine == differing
     assert not log
+
+
+def test_only_rows_with_changed_keys_are_compared(spark):
+    before = spark.createDataFrame([(1, "a", 1), (2, "a", 1)], "id long, v string, w long")
+    after = spark.createDataFrame([(2, "b", 1), (3, "c", 1)], "id long, v string, w long")
+    log = facts.changes("t", before, after, "id")
+    assert "LeftSemi" in log._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(tuple, log.collect())) == [("t", 2, "changed", "v", "a", "b"), ("t", 3, "added", None, None, None)]
