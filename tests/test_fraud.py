@@ -122,3 +122,17 @@ def test_the_feed_is_shuffled_a_few_times_only(spark):
     t0 = dt.datetime(2024, 3, 3, 10)
     flags = FR.fraud_flags(_tx(spark, [(1, 1, t0, Decimal("-5.00"), "x", "purchase")]))
     assert flags._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 5
+
+
+def test_summaries_take_the_view_where_it_is_written(spark, tmp_path):
+    from tests.conftest import rows_of
+    t0 = dt.datetime(2024, 3, 3, 10)
+    txns = _tx(spark, [(i, 1, t0 + dt.timedelta(minutes=i), Decimal("-5.00"), "x", "purchase") for i in range(4)])
+    FR.flagged(txns).write.parquet(str(tmp_path / "flags"))
+    flags = spark.read.parquet(str(tmp_path / "flags"))
+    people = spark.createDataFrame([(1, "North", Decimal("5.00"))], "customer_id long, region string, income decimal(12,2)")
+    accounts = spark.createDataFrame([(1, 1)], "account_id long, customer_id long")
+    for report, more in ((FR.latest_fraud_flags, ()), (FR.fraud_flag_monthly_summary, ()), (FR.fraud_flags_by_segment, (accounts, people))):
+        short, whole = report(txns, *more, flags=flags), report(txns, *more)
+        assert "Window" not in short._jdf.queryExecution().executedPlan().toString()
+        assert rows_of(map(tuple, short.collect())) == rows_of(map(tuple, whole.collect())) != []
