@@ -11,8 +11,8 @@ repeats rows, and writes its results to a table as they change:
 * the ingest upserts the newest version per transaction_id into a table;
 * rapid-fire alerts and burst clusters depend on nearby rows of the same
   account, possibly late ones: each micro-batch appends its rows to a
-  history log and recomputes each touched account only from the earliest
-  time its new rows can affect;
+  history log and recomputes what its new rows can affect: for alerts each
+  touched account from the earliest such time on, for clusters single days;
 * the combined fraud view depends on account-wide statistics, so each
   micro-batch recomputes the accounts it touched over their history. All
   recomputation uses the batch operators (sliced, so a busy account stays
@@ -29,7 +29,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.rules import epoch_seconds
 from ledgerlens.operators import fraud, reports
+from ledgerlens.operators import split as S
 from ledgerlens.sources.tables import TXNS
 from ledgerlens.streaming import changelog as L
 from ledgerlens.streaming.current import current_txns, upsert_txns
@@ -203,32 +205,31 @@ def stream_burst_clusters(spark: SparkSession, source: str, root: str, span_minu
     """Debits in clusters of three or more within 15 minutes, judged on
     transaction time, so late rows can complete a cluster.
 
-    A new debit at t can change membership only within one span of t, so a
-    touched account is recomputed from one span before its earliest new
-    debit (the cut), reading one more span of history before that.
+    A new debit at t can change membership only within one span of t, so each
+    micro-batch recomputes the days of an account that its new debits are that
+    close to. No task holds more of a busy account than some of its days.
     """
     span = span_minutes * 60
 
     def batch(df: DataFrame, batch_id: int) -> None:
         L.write_batch(df, root, "history", batch_id)
-        new = _debits(df).where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
-        cuts = new.groupBy("account_id").agg(
-            F.timestamp_add("SECOND", F.lit(-span), F.min("transaction_date")).alias("cut"))
-        L.write_batch(cuts, root, "touched", batch_id)
-        history = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id"))
-        # No account needs older rows, so files and row groups that end before are left out.
-        oldest = cuts.agg(F.timestamp_add("SECOND", F.lit(-span), F.min("cut")).cast("string")).first()[0]
-        mine = history.where(F.col("transaction_date") >= F.lit(oldest).cast("timestamp_ntz")) \
-            .join(cuts.hint("shuffle_hash"), "account_id")
-        context = mine.where(F.col("transaction_date") >= F.timestamp_add("SECOND", F.lit(-span), F.col("cut")))
-        members = (fraud.burst_clusters(context.drop("cut"), minutes=span_minutes)
-                   .join(cuts.hint("shuffle_hash"), "account_id")
-                   .where(F.col("transaction_date") >= F.col("cut"))
-                   .select("transaction_id", "account_id", "transaction_date", "amount"))
-        L.write_batch(members, root, "results", batch_id)
+        history, touched = _debits(L.read_log(spark, root, "history", upto=batch_id).drop("batch_id")), None
+        if batch_id > 0:  # all days of the first batch are new
+            new = _debits(df).where(F.col("account_id").isNotNull() & F.col("transaction_date").isNotNull())
+            L.write_batch(new.select("account_id", S.days_near(epoch_seconds("transaction_date"), span).alias(S.DAY)).distinct(),
+                          root, "touched", batch_id)
+            touched = L.read_log(spark, root, "touched", upto=batch_id).where(F.col("batch_id") == batch_id).drop("batch_id")
+            # No day needs older rows, so files and row groups that end before are left out.
+            start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+            oldest = touched.agg(F.timestamp_add("SECOND", F.min(S.DAY) * S.DAY_SECONDS - span, start).cast("string")).first()[0]
+            history = history.where(F.col("transaction_date") >= F.lit(oldest).cast("timestamp_ntz"))
+        L.write_batch(fraud.burst_clusters(history, minutes=span_minutes, days=touched), root, "results", batch_id)
 
     _run(_start(txn_stream(spark, source, **kw), root, "append", batch))
-    return _current_suffix_results(spark, root)
+    results = L.read_log(spark, root, "results").withColumn(S.DAY, S.day_of("transaction_date"))
+    later = L.read_log(spark, root, "touched", f"account_id long, {S.DAY} long")
+    replaced = [results[c] == later[c] for c in ("account_id", S.DAY)] + [results["batch_id"] < later["batch_id"]]
+    return results.join(later, replaced, "left_anti").drop("batch_id", S.DAY)
 
 
 def stream_fraud_flags(spark: SparkSession, source: str, root: str, **kw) -> DataFrame:

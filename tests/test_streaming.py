@@ -107,6 +107,33 @@ def test_late_debit_revises_gaps_and_completes_a_burst(spark, tmp_path):
     assert burst == [3, 4, 6]
 
 
+def test_clusters_of_one_busy_account_are_found_by_many_tasks(spark, tmp_path):
+    import datetime as dt
+    src, root = tmp_path / "src", str(tmp_path / "burst")
+    src.mkdir()
+    midnights = [dt.datetime(2024, 3, 1) + dt.timedelta(days=n) for n in range(40)]
+
+    def debits(minute):
+        return [(100 * minute + n, 7, at + dt.timedelta(minutes=minute), "-5.00") for n, at in enumerate(midnights)]
+
+    # Made-up feed: two debits around each midnight and three in the morning, then a late third one after some midnights.
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        _write_feed_file(spark, src, "a", debits(-9) + debits(2) + debits(400) + debits(401) + debits(402))
+        assert Q.stream_burst_clusters(spark, str(src), root).count() == 120
+        assert len({f for f in tmp_path.glob("burst/results/*/*/*.parquet") if spark.read.parquet(str(f)).count()}) > 1
+        _write_feed_file(spark, src, "b", debits(5)[:10])
+        found = sorted(r.transaction_id for r in Q.stream_burst_clusters(spark, str(src), root).collect())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert found == sorted([100 * minute + n for minute in (400, 401, 402) for n in range(40)]
+                           + [100 * minute + n for minute in (-9, 2, 5) for n in range(10)])
+
+
 def test_ingested_table_holds_one_row_per_transaction_after_each_batch(spark, tmp_path):
     import datetime as dt
     from decimal import Decimal
